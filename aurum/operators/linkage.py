@@ -201,3 +201,137 @@ def block_profile(current: DataFrame, cfg: MatchConfig = DEFAULT_MATCH) -> DataF
             ).otherwise((F.col("n_records") * (F.col("n_records") - 1) / 2).cast("bigint")),
         )
     )
+
+
+def _names_and_isins(silver: DataFrame) -> DataFrame:
+    return silver.dropDuplicates(["record_id"]).select("record_id", "name_norm", "isin")
+
+
+def _attach_sides(pairs: DataFrame, silver: DataFrame) -> DataFrame:
+    rec = _names_and_isins(silver)
+    left = rec.select(*[F.col(c).alias(f"left_{c}") for c in rec.columns])
+    right = rec.select(*[F.col(c).alias(f"right_{c}") for c in rec.columns])
+    return pairs.join(left, "left_record_id", "left").join(right, "right_record_id", "left")
+
+
+def score_reviewed_names(reviews: DataFrame, silver: DataFrame) -> DataFrame:
+    """Jaro-Winkler of the ``name_norm`` of every distinct reviewed pair, as oriented."""
+    pairs = reviews.select("left_record_id", "right_record_id").distinct()
+    sided = _attach_sides(pairs, silver)
+    return sided.select(
+        "left_record_id",
+        "right_record_id",
+        "left_name_norm",
+        "right_name_norm",
+        jaro_winkler_col("left_name_norm", "right_name_norm").alias("name_sim"),
+    )
+
+
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """One verdict per unordered pair (smaller id left): the latest review wins.
+
+    When several reviews share the latest time the pair counts as not a match.
+    """
+    folded = reviews.select(
+        F.least("left_record_id", "right_record_id").alias("left_record_id"),
+        F.greatest("left_record_id", "right_record_id").alias("right_record_id"),
+        "reviewed_at",
+        "is_match",
+    )
+    latest = folded.groupBy("left_record_id", "right_record_id").agg(
+        F.max("reviewed_at").alias("_at")
+    )
+    at_latest = folded.join(latest, ["left_record_id", "right_record_id"]).where(
+        F.col("reviewed_at") == F.col("_at")
+    )
+    return at_latest.groupBy("left_record_id", "right_record_id").agg(
+        ((F.count(F.lit(1)) == 1) & F.bool_and("is_match")).alias("is_match")
+    )
+
+
+def score_verdict_pairs(reviews: DataFrame, silver: DataFrame, cfg: MatchConfig = DEFAULT_MATCH) -> DataFrame:
+    """Latest verdicts with the pair score of the two records, blocked or not."""
+    return score_pairs(_attach_sides(latest_verdicts(reviews), silver), cfg)
+
+
+def precision_recall(
+    reviews: DataFrame,
+    silver: DataFrame,
+    thresholds: list[float],
+    cfg: MatchConfig = DEFAULT_MATCH,
+) -> DataFrame:
+    """Precision and recall of ``overall_score >= t`` against the verdicts, per threshold."""
+    scored = score_verdict_pairs(reviews, silver, cfg).select("overall_score", "is_match")
+    per = scored.select(
+        "is_match",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(t).alias("threshold"),
+                        (F.col("overall_score") >= F.lit(t)).alias("predicted"),
+                    )
+                    for t in thresholds
+                ]
+            )
+        ).alias("p"),
+    )
+    counts = per.groupBy(F.col("p.threshold").alias("threshold")).agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(F.col("p.predicted") & F.col("is_match")).cast("bigint").alias("tp"),
+        F.count_if(F.col("p.predicted") & ~F.col("is_match")).cast("bigint").alias("fp"),
+        F.count_if(~F.col("p.predicted") & F.col("is_match")).cast("bigint").alias("fn"),
+    )
+    return counts.select(
+        F.col("threshold").cast("double").alias("threshold"),
+        "n_pairs",
+        "tp",
+        "fp",
+        "fn",
+        F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("precision"),
+        F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")).cast("double").alias("recall"),
+    )
+
+
+def block_index(records: DataFrame, cfg: MatchConfig = DEFAULT_MATCH) -> DataFrame:
+    """The stored blocking index: ``(block_key, record_id, ingest_time)`` of keyed records."""
+    return (
+        with_block_key(records, cfg)
+        .where(F.col("block_key").isNotNull())
+        .select("block_key", "record_id", "ingest_time")
+    )
+
+
+def incremental_pairs(new: DataFrame, index: DataFrame, cfg: MatchConfig = DEFAULT_MATCH) -> DataFrame:
+    """Block pairs with at least one new record; old-with-old pairs are never formed.
+
+    ``index`` holds the already indexed records; ``new`` the records
+    loaded since.  A new record pairs with indexed records of its block
+    and with the other new records of its block; the earlier record in
+    ``(ingest_time, record_id)`` is the left one.
+    """
+    fresh = block_index(new, cfg)
+    a = fresh.select(
+        "block_key", F.col("record_id").alias("n_id"), F.col("ingest_time").alias("n_ts")
+    )
+    olds = index.select(
+        "block_key", F.col("record_id").alias("o_id"), F.col("ingest_time").alias("o_ts")
+    ).join(fresh.select(F.col("record_id").alias("o_id")), "o_id", "left_anti")
+    with_old = a.join(olds, "block_key").select(
+        "block_key", F.col("n_id").alias("x"), "n_ts", F.col("o_id").alias("y"),
+        F.col("o_ts").alias("y_ts"),
+    )
+    b = fresh.select("block_key", F.col("record_id").alias("y"), F.col("ingest_time").alias("y_ts"))
+    among_new = a.withColumnRenamed("n_id", "x").join(b, "block_key").where(
+        F.col("x") != F.col("y")
+    )
+    both = with_old.unionByName(among_new.select("block_key", "x", "n_ts", "y", "y_ts"))
+    x_first = _ordered(F.col("n_ts"), F.col("x"), F.col("y_ts"), F.col("y"))
+    return (
+        both.select(
+            F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("left_record_id"),
+            F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("right_record_id"),
+            "block_key",
+        )
+        .dropDuplicates(["left_record_id", "right_record_id"])
+    )
