@@ -20,7 +20,10 @@ Definition (Jaro 1989; Winkler 1990):
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -29,6 +32,10 @@ PREFIX_SCALE = 0.1
 MAX_PREFIX = 4
 BOOST_THRESHOLD = 0.7
 
+# Python workers need not have this package installed: the UDF and the
+# functions it calls travel to them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def jaro_winkler(a: str | None, b: str | None) -> float:
     """Jaro-Winkler similarity of two strings, in [0, 1]."""

@@ -50,7 +50,7 @@ def strict_iso_date(c) -> Column:
     """The text as a strict ``yyyy-MM-dd`` calendar date, else NULL."""
     c = _col(c)
     return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd"))
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd")
     )
 
 
