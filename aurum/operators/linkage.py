@@ -335,3 +335,37 @@ def incremental_pairs(new: DataFrame, index: DataFrame, cfg: MatchConfig = DEFAU
         )
         .dropDuplicates(["left_record_id", "right_record_id"])
     )
+
+
+def pairs_with_index(
+    new: DataFrame,
+    index: DataFrame,
+    cfg: MatchConfig = DEFAULT_MATCH,
+    min_score: float | None = None,
+) -> DataFrame:
+    """Block pairs of each new record with each indexed (older) record, oriented by time.
+
+    Both inputs carry ``PAIR_SIDE_COLUMNS`` and ``block_key``.  The
+    earlier record in ``(ingest_time, record_id)`` becomes the left one.
+    The same score bound as :func:`candidate_pairs` narrows the join key.
+    """
+    cols = PAIR_SIDE_COLUMNS + ["block_key"]
+    n = new.where(F.col("block_key").isNotNull()).select(*cols)
+    o = index.where(F.col("block_key").isNotNull()).select(*cols)
+    keys = ["block_key"]
+    if min_score is not None and min_name_sim_without_id(min_score, cfg) > 1.0:
+        keys.append(cfg.id_col)
+        n = n.where(F.col(cfg.id_col).isNotNull())
+        o = o.where(F.col(cfg.id_col).isNotNull())
+    a, b = _side(n, "a_", cols), _side(o, "b_", cols)
+    cond = None
+    for k in keys:
+        c = F.col(f"a_{k}") == F.col(f"b_{k}")
+        cond = c if cond is None else cond & c
+    joined = a.join(b, cond & (F.col("a_record_id") != F.col("b_record_id")))
+    a_first = _ordered(F.col("a_ingest_time"), F.col("a_record_id"), F.col("b_ingest_time"), F.col("b_record_id"))
+    out = []
+    for c in cols:
+        out.append(F.when(a_first, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(f"left_{c}"))
+        out.append(F.when(a_first, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")).alias(f"right_{c}"))
+    return joined.select(*out)
