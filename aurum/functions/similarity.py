@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 PREFIX_SCALE = 0.1
@@ -73,7 +74,7 @@ def jaro_winkler(a: str | None, b: str | None) -> float:
     return jaro
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     left = a.where(a.notna(), None).tolist()
     right = b.where(b.notna(), None).tolist()
