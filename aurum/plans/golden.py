@@ -173,3 +173,54 @@ def golden_refresh(
         gold=new_gold,
         conflicts=link_conflicts(gold, candidates),
     )
+
+
+@dataclasses.dataclass(frozen=True)
+class RefreshPaths:
+    """Where one nightly refresh reads and writes.
+
+    ``gold_in`` is the current gold table (absent on the first run);
+    ``gold_out`` must be a new folder, since a Parquet table cannot be
+    overwritten while it is being read.
+    """
+
+    feed: str
+    reference: str
+    gold_in: str | None
+    gold_out: str
+    silver: str
+    matches: str
+    audit: str
+    conflicts: str
+
+
+def run_refresh(spark, paths: RefreshPaths, now: _dt.datetime, actor: str = "gold-nightly") -> RefreshResult:
+    """The nightly job as one call: read, refresh, then write every output.
+
+    Silver is appended partitioned by load date, matches and conflicts
+    are replaced, the new gold table is written partitioned by
+    ``asset_type``, and the merge's audit rows are appended last, after
+    the gold they describe exists.
+    """
+    from aurum.operators.history import merge_audit
+    from aurum.sources.layout import write_date_partitioned
+    from aurum.sources.tables import read_layer, read_table
+
+    feed = read_layer(spark, paths.feed)
+    gold = read_layer(spark, paths.gold_in) if paths.gold_in else None
+    res = golden_refresh(
+        feed,
+        gold,
+        read_table(spark, paths.reference, "asset_type_map"),
+        read_table(spark, paths.reference, "source_priorities"),
+        read_table(spark, paths.reference, "survivorship_rules"),
+        now,
+    )
+    write_date_partitioned(res.silver, paths.silver)
+    res.matched.pairs.write.mode("overwrite").parquet(paths.matches)
+    res.gold.write.mode("errorifexists").partitionBy("asset_type").parquet(paths.gold_out)
+    res.conflicts.write.mode("overwrite").parquet(paths.conflicts)
+    before = gold if gold is not None else spark.createDataFrame([], GOLD_SCHEMA)
+    written = read_layer(spark, paths.gold_out)
+    merge_audit(before, written, actor, now).write.mode("append").parquet(paths.audit)
+    return res

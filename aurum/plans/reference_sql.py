@@ -250,6 +250,179 @@ SELECT asset_id, count(DISTINCT record_version) AS n_versions, min(merge_ts) AS
 FROM a GROUP BY asset_id
 """
 
+GOLD_AS_OF = """
+WITH a AS (SELECT DISTINCT * FROM gold_audit WHERE merge_ts <= TIMESTAMPTZ '2026-06-01 00:00:00+00'),
+w AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY record_version DESC) = 1)
+SELECT asset_id, record_version, new_values.name AS name, new_values.legal_name AS legal_name,
+       new_values.isin AS isin, new_values.ticker AS ticker, new_values.issuer AS issuer,
+       new_values.currency AS currency, new_values.match_confidence AS match_confidence,
+       merge_ts AS last_merge_ts, actor
+FROM w
+"""
+
+_CHANGE_FIELDS = ["name", "legal_name", "isin", "ticker", "issuer", "currency", "match_confidence"]
+
+GOLD_CHANGES_BETWEEN = (
+    """
+WITH a AS (SELECT DISTINCT * FROM gold_audit),
+t AS (SELECT TIMESTAMPTZ '2026-05-01 00:00:00+00' AS t1, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS t2),
+ids AS (SELECT DISTINCT asset_id FROM a, t WHERE merge_ts > t1 AND merge_ts <= t2),
+b AS (SELECT a.* FROM a, t WHERE merge_ts <= t1
+      QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY record_version DESC) = 1),
+f AS (SELECT a.* FROM a, t WHERE merge_ts <= t2
+      QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY record_version DESC) = 1),
+w AS (SELECT asset_id, count(*) AS n_changes, list(DISTINCT actor ORDER BY actor) AS actors
+      FROM a, t WHERE merge_ts > t1 AND merge_ts <= t2 GROUP BY asset_id)
+SELECT ids.asset_id,
+       CASE WHEN b.record_version IS NULL THEN 'inserted' ELSE 'updated' END AS change_kind,
+       b.record_version AS before_version, f.record_version AS after_version, w.n_changes,
+       list_sort(list_filter(["""
+    + ", ".join(
+        f"CASE WHEN (b.record_version IS NULL AND f.new_values.{c} IS NOT NULL) OR "
+        f"(b.record_version IS NOT NULL AND f.new_values.{c} IS DISTINCT FROM b.new_values.{c}) THEN '{c}' END"
+        for c in _CHANGE_FIELDS
+    )
+    + """], lambda x: x IS NOT NULL)) AS changed_fields,
+       w.actors
+FROM ids JOIN f USING (asset_id) JOIN w USING (asset_id) LEFT JOIN b USING (asset_id)
+"""
+)
+
+CDC_ANOMALY_REPORT = """
+WITH e AS (SELECT * FROM asset_changes QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+rows AS (SELECT asset_id, count(*) AS n_rows FROM asset_changes GROUP BY asset_id),
+inv AS (SELECT x.asset_id, count(DISTINCT x.seq) AS n_inv FROM e x JOIN e y
+          ON x.asset_id = y.asset_id AND y.seq < x.seq AND y.change_ts > x.change_ts GROUP BY x.asset_id),
+aft AS (SELECT x.asset_id, count(DISTINCT x.seq) AS n_aft FROM e x JOIN e y
+          ON x.asset_id = y.asset_id AND y.op = 'D' AND x.op IN ('I', 'U') AND x.seq > y.seq GROUP BY x.asset_id),
+k AS (SELECT asset_id, count(*) AS n_events, bool_or(op = 'I') AS has_insert,
+             arg_max(op, seq) = 'D' AS ends_deleted FROM e GROUP BY asset_id)
+SELECT k.asset_id, k.n_events, rows.n_rows - k.n_events AS n_repeats,
+       coalesce(inv.n_inv, 0) AS n_ts_inversions, coalesce(aft.n_aft, 0) AS n_after_delete,
+       NOT k.has_insert AS never_inserted, k.ends_deleted
+FROM k JOIN rows USING (asset_id) LEFT JOIN inv USING (asset_id) LEFT JOIN aft USING (asset_id)
+WHERE rows.n_rows > k.n_events OR inv.n_inv > 0 OR aft.n_aft > 0 OR NOT k.has_insert
+"""
+
+_EXTRACTED_TS = """
+CASE
+  WHEN regexp_full_match(extracted_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+    THEN try_strptime(extracted_at || '+00:00', '%Y-%m-%dT%H:%M:%SZ%z')
+  WHEN regexp_full_match(extracted_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}')
+    THEN try_strptime(extracted_at, '%Y-%m-%d %H:%M:%S%z')
+  WHEN regexp_full_match(extracted_at, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(extracted_at || ' +00:00', '%d/%m/%Y %H:%M:%S %z')
+  WHEN regexp_full_match(extracted_at, '[0-9]{10,13}')
+    THEN make_timestamptz(CAST(extracted_at AS BIGINT) * 1000)
+END"""
+
+NORMALIZE_FEED_DATETIMES = f"""
+WITH p AS (SELECT record_id, record_source, extracted_at, ingest_time, {_EXTRACTED_TS} AS extracted_ts
+           FROM feed_records)
+SELECT record_id, record_source, extracted_at, extracted_ts,
+       CAST(floor(epoch_us(ingest_time - extracted_ts) / 1000000) AS BIGINT) AS ingest_lag_seconds
+FROM p
+"""
+
+LATE_ARRIVAL_REPORT = f"""
+WITH p AS (SELECT record_source, ingest_time, {_EXTRACTED_TS} AS extracted_ts
+           FROM ({_DISTINCT_FEED})),
+l AS (SELECT record_source, CAST(ingest_time AS DATE) AS load_date, extracted_ts,
+             CAST(floor(epoch_us(ingest_time - extracted_ts) / 1000000) AS BIGINT) AS lag FROM p)
+SELECT record_source, load_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE lag > 24 * 3600) AS n_late,
+       count(*) FILTER (WHERE extracted_ts IS NULL) AS n_unparsed,
+       max(lag) AS max_lag_seconds
+FROM l GROUP BY 1, 2
+"""
+
+SCORE_NAME_SIMILARITY = f"""
+WITH s AS (SELECT record_id, any_value(name_norm) AS name_norm FROM ({_SILVER}) GROUP BY record_id),
+p AS (SELECT DISTINCT left_record_id, right_record_id FROM review_labels)
+SELECT p.left_record_id, p.right_record_id, l.name_norm AS left_name_norm, r.name_norm AS right_name_norm,
+       CASE WHEN l.name_norm IS NULL OR r.name_norm IS NULL THEN 0.0
+            ELSE jaro_winkler_similarity(l.name_norm, r.name_norm) END AS name_sim
+FROM p LEFT JOIN s l ON l.record_id = p.left_record_id LEFT JOIN s r ON r.record_id = p.right_record_id
+"""
+
+MATCH_PRECISION_RECALL = f"""
+WITH s AS (SELECT record_id, any_value(name_norm) AS name_norm, any_value(isin) AS isin
+           FROM ({_SILVER}) GROUP BY record_id),
+f AS (SELECT least(left_record_id, right_record_id) AS lo, greatest(left_record_id, right_record_id) AS hi,
+             reviewed_at, is_match FROM review_labels),
+v AS (SELECT lo, hi, count(*) = 1 AND bool_and(is_match) AS is_match FROM f
+      WHERE (lo, hi, reviewed_at) IN (SELECT lo, hi, max(reviewed_at) FROM f GROUP BY lo, hi)
+      GROUP BY lo, hi),
+sc AS (SELECT v.is_match, round(0.7::DOUBLE * CASE WHEN l.name_norm IS NULL OR r.name_norm IS NULL THEN 0.0
+              ELSE jaro_winkler_similarity(l.name_norm, r.name_norm) END
+              + 0.3::DOUBLE * CASE WHEN l.isin IS NOT NULL AND l.isin = r.isin THEN 1.0 ELSE 0.0 END, 9) AS score
+       FROM v LEFT JOIN s l ON l.record_id = v.lo LEFT JOIN s r ON r.record_id = v.hi),
+t AS (SELECT unnest([0.80, 0.85, 0.90, 0.95])::DOUBLE AS threshold),
+c AS (SELECT threshold, count(*) AS n_pairs,
+             count(*) FILTER (WHERE score >= threshold AND is_match) AS tp,
+             count(*) FILTER (WHERE score >= threshold AND NOT is_match) AS fp,
+             count(*) FILTER (WHERE NOT score >= threshold AND is_match) AS fn
+      FROM t, sc GROUP BY threshold)
+SELECT threshold, n_pairs, tp, fp, fn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+FROM c
+"""
+
+STEWARD_REVIEW_QUEUE = f"""
+WITH cur AS ({_CURRENT}),
+k AS (SELECT record_id, ingest_time, name_norm, isin,
+             nullif(concat_ws('_', substr(name_norm, 1, 6), substr(isin, 1, 2)), '') AS block_key
+      FROM cur),
+p AS (SELECT l.record_id AS left_record_id, r.record_id AS right_record_id, l.block_key,
+             l.name_norm AS left_name_norm, r.name_norm AS right_name_norm, l.isin AS left_isin, r.isin AS right_isin,
+             round(0.7::DOUBLE * CASE WHEN l.name_norm IS NULL OR r.name_norm IS NULL THEN 0.0
+                   ELSE jaro_winkler_similarity(l.name_norm, r.name_norm) END
+                   + 0.3::DOUBLE * CASE WHEN l.isin IS NOT NULL AND l.isin = r.isin THEN 1.0 ELSE 0.0 END, 9)
+               AS overall_score
+      FROM k l JOIN k r ON l.block_key = r.block_key
+       AND (l.ingest_time < r.ingest_time OR (l.ingest_time = r.ingest_time AND l.record_id < r.record_id)))
+SELECT * FROM p
+WHERE overall_score >= 0.7 AND overall_score < 0.85
+  AND NOT EXISTS (SELECT 1 FROM review_labels x
+                  WHERE least(x.left_record_id, x.right_record_id) = least(p.left_record_id, p.right_record_id)
+                    AND greatest(x.left_record_id, x.right_record_id) = greatest(p.left_record_id, p.right_record_id))
+"""
+
+MATCH_QUALITY_METRICS = f"""
+WITH cur AS ({_CURRENT}),
+m AS ({MATCH_SILVER_RECORDS}),
+ends AS (SELECT left_record_id AS rid, right_record_id AS other FROM m
+         UNION ALL SELECT right_record_id, left_record_id FROM m),
+src AS (SELECT record_id, record_source FROM cur),
+per AS (SELECT s.record_id, s.record_source,
+               bool_or(e.rid IS NOT NULL) AS matched,
+               bool_or(o.record_source IS NOT NULL AND o.record_source <> s.record_source) AS cross_source
+        FROM src s LEFT JOIN ends e ON e.rid = s.record_id LEFT JOIN src o ON o.record_id = e.other
+        GROUP BY s.record_id, s.record_source)
+SELECT record_source, count(*) AS n_records, count(*) FILTER (WHERE matched) AS n_matched,
+       count(*) FILTER (WHERE cross_source) AS n_cross_source,
+       1 - count(*) FILTER (WHERE matched) / count(*) AS unmatched_rate,
+       1 - count(*) FILTER (WHERE matched) / count(*) > 0.5 AS over_limit
+FROM per GROUP BY record_source
+"""
+
+VALIDATE_AND_QUARANTINE_RECORDS = f"""
+WITH s AS (SELECT s.*, f.maturity_date AS raw_maturity
+           FROM (SELECT * FROM ({_SILVER}) QUALIFY row_number() OVER (PARTITION BY record_id) = 1) s
+           JOIN ({_DISTINCT_FEED}) f USING (record_id)),
+r AS (SELECT record_id, record_source, list_filter([
+        CASE WHEN asset_id IS NULL OR trim(asset_id, ' ') = '' THEN 'missing_asset_id' END,
+        CASE WHEN name_norm IS NULL AND isin IS NULL AND cusip IS NULL AND sedol IS NULL
+             THEN 'no_name_or_identifier' END,
+        CASE WHEN raw_maturity IS NOT NULL AND maturity_date IS NULL THEN 'bad_maturity_date' END,
+        CASE WHEN attributes_json IS NOT NULL
+              AND NOT (CASE WHEN json_valid(attributes_json) THEN json_type(attributes_json) = 'OBJECT' ELSE false END)
+             THEN 'bad_attributes_json' END], lambda x: x IS NOT NULL) AS reasons
+      FROM s)
+SELECT record_id, record_source, len(reasons) = 0 AS is_valid, reasons FROM r
+"""
+
 #: Queries with reference SQL, by query name.
 REFERENCE_SQL = {
     "standardize_bronze_to_silver": STANDARDIZE_BRONZE_TO_SILVER,
@@ -273,4 +446,14 @@ REFERENCE_SQL = {
     "gold_summary_by_type_country": GOLD_SUMMARY_BY_TYPE_COUNTRY,
     "gold_identifier_index": GOLD_IDENTIFIER_INDEX,
     "gold_version_history": GOLD_VERSION_HISTORY,
+    "gold_as_of": GOLD_AS_OF,
+    "gold_changes_between": GOLD_CHANGES_BETWEEN,
+    "cdc_anomaly_report": CDC_ANOMALY_REPORT,
+    "normalize_feed_datetimes": NORMALIZE_FEED_DATETIMES,
+    "late_arrival_report": LATE_ARRIVAL_REPORT,
+    "score_name_similarity": SCORE_NAME_SIMILARITY,
+    "match_precision_recall": MATCH_PRECISION_RECALL,
+    "steward_review_queue": STEWARD_REVIEW_QUEUE,
+    "match_quality_metrics": MATCH_QUALITY_METRICS,
+    "validate_and_quarantine_records": VALIDATE_AND_QUARANTINE_RECORDS,
 }
