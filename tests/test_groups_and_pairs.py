@@ -124,3 +124,21 @@ def test_run_refresh_writes_every_output(spark, small):
     moved = gold.where("record_version > 1 or record_create_ts = record_update_ts").count()
     assert 0 < audit.count() <= gold.count() and moved > 0
     assert spark.read.parquet(paths.silver).count() == queries._feed(spark, small).count()
+
+
+def test_incremental_pairs_plus_old_pairs_equal_all_pairs(spark, small):
+    from aurum.operators.linkage import block_index, candidate_pairs, incremental_pairs, with_block_key
+    from aurum.operators.standardize import standardize
+    from aurum.plans import queries
+
+    silver = standardize(queries._feed(spark, small), queries.NOW).dropDuplicates(["record_id"])
+    t0 = F.lit(queries.INCREMENTAL_FROM).cast("timestamp")
+    old, new = silver.where(F.col("ingest_time") < t0), silver.where(F.col("ingest_time") >= t0)
+    key = ["left_record_id", "right_record_id"]
+
+    def pairs(df):
+        return {tuple(r) for r in candidate_pairs(with_block_key(df)).select(*key).collect()}
+
+    fresh = {tuple(r) for r in incremental_pairs(new, block_index(old)).select(*key).collect()}
+    assert not fresh & pairs(old)
+    assert fresh | pairs(old) == pairs(silver)

@@ -98,3 +98,18 @@ def test_lower_columns_raises_on_collision(spark):
     df = spark.createDataFrame([(1, 2)], "`Name` int, `NAME` int")
     with pytest.raises(ColumnCollisionError):
         lower_columns(df)
+
+
+def test_serving_copy_and_view(spark, small):
+    from aurum.sources.serving import create_golden_table, refresh_serving
+    from aurum.sources.tables import read_table
+
+    out = tempfile.mkdtemp(prefix="aurum-serve-")
+    create_golden_table(spark, "gold_serving_test", f"{out}/table")
+    assert spark.table("gold_serving_test").columns[0] == "asset_id"
+    gold = read_table(spark, small, "golden_assets")
+    first = refresh_serving(spark, gold, f"{out}/copies", "gold_view_test")
+    second = refresh_serving(spark, gold, f"{out}/copies", "gold_view_test")
+    assert first != second
+    assert spark.sql("select count(*) from gold_view_test").first()[0] == gold.count()
+    assert spark.table("gold_view_test").columns == gold.columns
