@@ -74,13 +74,17 @@ def jaro_winkler(a: str | None, b: str | None) -> float:
     return jaro
 
 
-@pandas_udf(T.DoubleType())
-def _jaro_winkler_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+def _jaro_winkler_batch(a: pd.Series, b: pd.Series) -> pd.Series:
     left = a.where(a.notna(), None).tolist()
     right = b.where(b.notna(), None).tolist()
     return pd.Series([jaro_winkler(x, y) for x, y in zip(left, right)], dtype="float64")
 
 
+# Marked non-deterministic only so that the optimizer evaluates it once when
+# a query both filters on the score and returns it; the function is pure.
+_jaro_winkler_udf = pandas_udf(_jaro_winkler_batch, T.DoubleType()).asNondeterministic()
+
+
 def jaro_winkler_col(a, b) -> Column:
     """Jaro-Winkler of two string columns; 0.0 when either is NULL or empty.
 
