@@ -1,9 +1,9 @@
 """The golden-record job, step by step and end to end.
 
-Steps pass DataFrames to each other; only the accepted pairs and the
-group labels are checkpointed (both are small next to the records, and
-both feed several later steps), so a lost executor recomputes from the
-last checkpoint rather than from the raw feed.
+Steps pass DataFrames to each other; the current records, the accepted
+pairs and the candidates are checkpointed (each feeds several later
+steps), so a lost executor recomputes from the last checkpoint rather
+than from the raw feed.
 """
 
 from __future__ import annotations
@@ -50,7 +50,10 @@ def match_and_group(
 ) -> Matched:
     """Standardize, keep current records, match them and cluster the matches."""
     checkpoint_dir(feed.sparkSession)
-    current = current_silver(feed, now)
+    # The current records feed both pair sides, the groups, survivorship and
+    # the newest-member choice; materialize them once instead of rescanning
+    # and re-ranking the whole feed for each.
+    current = current_silver(feed, now).checkpoint()
     pairs = match_records(current, now, cfg).checkpoint()
     groups = match_groups(current, pairs)
     return Matched(current, pairs, groups)
