@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aurum.llm.texts import most_frequent, stored
+
 #: For each context, how often it occurred and how often each byte followed.
 Model = dict[bytes, tuple[int, dict[int, int]]]
 
@@ -71,14 +73,13 @@ def frequent_contexts(counts: DataFrame, max_contexts: int) -> dict[str, Model]:
     Memory is bounded by ``max_contexts`` per call, each with at most 256
     following bytes; ties are broken by the contexts' own order.
     """
-    rows = (
+    grouped = (
         counts.groupBy("model", "context")
         .agg(F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("after"))
         .select("model", "context", "total", "after.next", "after.n")
-        .orderBy(F.desc("total"), F.octet_length("context"), "model", "context")
-        .limit(max_contexts)
-        .collect()
     )
+    ties = F.octet_length("context"), "model", "context"
+    rows = most_frequent(stored(grouped, "contexts"), "total", max_contexts, *ties).collect()
     models: dict[str, Model] = {}
     for r in rows:
         models.setdefault(r["model"], {})[bytes(r["context"])] = (r["total"], dict(zip(r["next"], r["n"])))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aurum.llm.contexts import Model, context_counts, frequent_contexts, symbols
-from aurum.llm.texts import LANGUAGES, annotate, language, stored
+from aurum.llm.texts import LANGUAGES, annotate, language, most_frequent, stored
 
 #: Bytes of context, contexts kept in the trie, and words looked up in memory.
 ORDER = 6
@@ -163,7 +163,7 @@ def score_texts(
         return ([c(word) for c in coders],)
 
     coded = stored(annotate(counted, "word", code, [("codes", "array<double>")], ["word", "n", "trained"]), "word-codes")
-    common = coded.orderBy(F.desc("n"), "word").limit(max_common).collect()
+    common = most_frequent(coded, "n", max_common, "word").collect()
     table = spark.sparkContext.broadcast(
         (
             {bytes(r["word"]): i for i, r in enumerate(common)},

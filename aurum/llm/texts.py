@@ -81,3 +81,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def language(lang_col: str = "lang") -> Column:
     """A row's entry of ``LANGUAGES``."""
     return F.when(F.col(lang_col).isin(*LANGUAGES), F.col(lang_col)).otherwise(F.lit(LANGUAGES[-1]))
+
+
+def most_frequent(df: DataFrame, count_col: str, limit: int, *ties: str | Column) -> DataFrame:
+    """The ``limit`` rows with the highest counts; ``ties`` order equal ones.
+
+    A histogram of the counts' magnitudes finds how high the count must be,
+    so only little more than ``limit`` rows take part in the final sort,
+    however many partitions there are.  ``df`` is read twice: store it first.
+    """
+    size = F.floor(F.log2(count_col) * 8)
+    left, low = limit, None
+    for row in sorted(df.groupBy(size.alias("size")).count().collect(), reverse=True):
+        left, low = left - row["count"], row["size"]
+        if left <= 0:
+            break
+    return df.where(size >= (low or 0)).orderBy(F.desc(count_col), *ties).limit(limit)
