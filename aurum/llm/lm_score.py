@@ -19,14 +19,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aurum.llm.contexts import Model, context_counts, frequent_contexts, symbols
+from aurum.llm.contexts import code_strings, context_counts, exclude, frequent_contexts
 from aurum.llm.texts import LANGUAGES, annotate, language, most_frequent, stored
 
 #: Bytes of context, contexts kept in the trie, and words looked up in memory.
@@ -40,47 +40,6 @@ def held_out(id_col: str = "doc_id", folds: int = 7, fold: int = 2) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
 
 
-def byte_code(model: Model, context: bytes, byte: int) -> float:
-    """log10 probability of ``byte`` after ``context``, the longest known part of which counts.
-
-    Each distinct follower gives half a count to the escape.
-    """
-    total = 0.0
-    ruled_out: set[int] = set()
-    while True:
-        after = model[context][1] if context in model else {}
-        left = {b: n for b, n in after.items() if b not in ruled_out} if ruled_out else after
-        if left:
-            twice = 2 * sum(left.values())
-            if byte in left:
-                return total + math.log10((2 * left[byte] - 1) / twice)
-            total += math.log10(len(left) / twice)
-            ruled_out |= left.keys()
-        if not context:
-            return total - math.log10(256 - len(ruled_out))
-        context = context[1:]
-
-
-def word_coder(model: Model, order: int = ORDER) -> Callable[[bytes], float]:
-    """A function from a word to the log10 probability of its bytes and its end."""
-    known: dict[tuple[bytes, int], float] = {}
-
-    def score(word: bytes) -> float:
-        line = b" " + symbols(word)
-        total = 0.0
-        for end in range(1, len(line)):
-            key = line[max(0, end - order) : end], line[end]
-            value = known.get(key)
-            if value is None:
-                if len(known) > 1_000_000:
-                    known.clear()
-                value = known[key] = byte_code(model, *key)
-            total += value
-        return total
-
-    return score
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word, n, trained`` and, per language, the occurrences in its training texts.
 
@@ -154,15 +113,10 @@ def score_texts(
     by_language = F.explode(F.array(*[F.struct(F.lit(x).alias("model"), F.col(x).alias("n")) for x in LANGUAGES]))
     strings = counted.select(F.col("word").alias("string"), by_language.alias("m")).select("string", "m.*").where("n > 0")
     models = frequent_contexts(context_counts(strings, order), max_contexts)
-    shared = spark.sparkContext.broadcast([models.get(x, {}) for x in LANGUAGES])
-    coders: list[Callable[[bytes], float]] = []
-
-    def code(word: bytes) -> tuple[list[float]]:
-        if not coders:
-            coders.extend(word_coder(m, order) for m in shared.value)
-        return ([c(word) for c in coders],)
-
-    coded = stored(annotate(counted, "word", code, [("codes", "array<double>")], ["word", "n", "trained"]), "word-codes")
+    tries = [models.get(x) for x in LANGUAGES]
+    coded = stored(
+        code_strings(counted, "word", tries, exclude, "codes", ["word", "n", "trained"]), "word-codes"
+    )
     common = most_frequent(coded, "n", max_common, "word").collect()
     table = spark.sparkContext.broadcast(
         (

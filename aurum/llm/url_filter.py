@@ -1,22 +1,20 @@
 """Filtering URLs: site rules first, then two character models where no rule applies.
 
 The URLs that rules accept and reject train one variable-order Markov model
-each.  Any other URL is judged by the difference of its log-likelihoods per
+each (each context's estimate is smoothed with those of shorter ones).  Any other URL is judged by the difference of its log-likelihoods per
 character; the limit is set so that few accepted URLs, held out from
 training, would be lost.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aurum.llm.contexts import Model, context_counts, frequent_contexts, symbols
-from aurum.llm.texts import annotate
+from aurum.llm.contexts import code_strings, context_counts, frequent_contexts, interpolate
 
 #: Characters of context, and contexts kept for both models together.
 ORDER = 5
@@ -72,32 +70,6 @@ def matching_rule(host: Column, path: Column, rules: Sequence[SiteRule] = RULES)
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def likelihood(model: Model, order: int = ORDER) -> Callable[[bytes], float]:
-    """A function from a URL to its log10 probability, smoothed over context lengths.
-
-    Each context's estimate is mixed with that of the next shorter one, by
-    its number of distinct followers (Witten and Bell); below the empty
-    context all bytes are equally likely.
-    """
-    known: dict[tuple[bytes, int], float] = {}
-
-    def chance(context: bytes, byte: int) -> float:
-        key = context, byte
-        if key not in known:
-            if len(known) > 1_000_000:
-                known.clear()
-            shorter = chance(context[1:], byte) if context else 1 / 256
-            total, after = model.get(context, (0, {}))
-            known[key] = (after.get(byte, 0) + len(after) * shorter) / (total + len(after)) if total else shorter
-        return known[key]
-
-    def score(url: bytes) -> float:
-        line = b" " + symbols(url)
-        return sum(math.log10(chance(line[max(0, i - order) : i], line[i])) for i in range(1, len(line)))
-
-    return score
-
-
 def url_scores(
     urls: DataFrame, labelled: DataFrame, url_col: str = "url", order: int = ORDER, max_contexts: int = MAX_CONTEXTS
 ) -> DataFrame:
@@ -113,17 +85,12 @@ def url_scores(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     models = frequent_contexts(context_counts(strings, order), max_contexts)
-    shared = urls.sparkSession.sparkContext.broadcast(models)
-    ready: list[Callable[[bytes], float]] = []
-
-    def score(url: bytes) -> tuple[float]:
-        if len(shared.value) < 2:
-            return (0.0,)
-        if not ready:
-            ready.extend(likelihood(shared.value[k], order) for k in ("accepted", "rejected"))
-        return ((ready[0](url) - ready[1](url)) / (len(url) + 1),)
-
-    return annotate(urls, url_col, score, [("url_score", "double")])
+    if len(models) < 2:
+        return urls.withColumn("url_score", F.lit(0.0))
+    both = [models["accepted"], models["rejected"]]
+    scored = code_strings(urls, url_col, both, interpolate, "url_score", [c for c in urls.columns if c != "url_score"])
+    length = F.coalesce(F.octet_length(url_col), F.lit(0)) + 1
+    return scored.withColumn("url_score", (F.col("url_score")[0] - F.col("url_score")[1]) / length)
 
 
 def judge_urls(

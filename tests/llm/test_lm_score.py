@@ -46,11 +46,5 @@ def test_unseen_texts_are_likelier_than_the_same_words_backwards(spark):
     assert all(score[held[i]] > score[held[i + 1]] for i in range(0, 100, 2))
 
 
-def test_bytes_after_any_context_add_up_to_one():
-    model = {b"": (9, {97: 5, 98: 3, 32: 1}), b" ": (4, {97: 3, 10: 1}), b" a": (2, {98: 2}), b"a": (4, {97: 1, 98: 2, 32: 1})}
-    for context in (b"", b" ", b" a", b"ba", b"x"):
-        assert sum(10 ** lm_score.byte_code(model, context, b) for b in range(256)) == pytest.approx(1)
-
-
 def test_empty_table(spark):
     assert lm_score.score_texts(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
