@@ -11,6 +11,12 @@ from aurum.llm.texts import stored
 MAX_SHARE = 0.02
 #: ...if at least this many pages of the site have it, so small sites keep their text.
 MIN_PAGES = 5
+#: A page with more than this share of boilerplate among its lines is a copy of others and stays whole.
+MAX_DROPPED = 0.5
+
+
+def _filled(lines: Column) -> Column:
+    return F.filter(lines, lambda x: F.trim(x) != "")
 
 
 def _key(line: Column) -> Column:
@@ -32,7 +38,7 @@ def boilerplate_lines(
     """
     rows = pages.select(F.col(site_col).alias("site"), F.col(text_col).alias("body"))
     totals = rows.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    lines = F.filter(F.split("body", "\n"), lambda x: F.trim(x) != "")
+    lines = _filled(F.split("body", "\n"))
     found = (
         rows.select("site", F.explode(F.array_distinct(F.transform(lines, _key))).alias("line"))
         .groupBy("site", "line")
@@ -54,11 +60,14 @@ def drop_boilerplate(
     text_col: str = "text",
     max_share: float = MAX_SHARE,
     min_pages: int = MIN_PAGES,
+    max_dropped: float = MAX_DROPPED,
 ) -> DataFrame:
     """All rows with boilerplate lines cut from ``text_col``, and ``n_lines_dropped``.
 
-    Other lines keep their text and order.  NULL texts stay NULL; a text of
-    boilerplate only becomes empty.  An input column named
+    Other lines keep their text and order.  Where many pages of a site are
+    copies of each other, all their lines are frequent: a page that would
+    lose more than ``max_dropped`` of its lines is left whole, for duplicate
+    removal to settle.  NULL texts stay NULL.  An input column named
     ``n_lines_dropped`` is replaced.
     """
     known = stored(boilerplate_lines(pages, site_col, text_col, max_share, min_pages), "boilerplate")
@@ -69,7 +78,8 @@ def drop_boilerplate(
         F.col("_lines").isNotNull(),
         F.filter(before, lambda x: ~F.array_contains("_lines", _key(x))),
     )
-    cut = joined.withColumn("_kept", kept)
+    few = F.size(_filled(before)) * F.lit(1 - max_dropped) <= F.size(_filled(F.col("_kept")))
+    cut = joined.withColumn("_kept", kept).withColumn("_kept", F.when(few, F.col("_kept")))
     dropped = F.coalesce(F.size(before) - F.size("_kept"), F.lit(0)).cast("bigint")
     return cut.select(
         *[

@@ -18,6 +18,11 @@ from aurum.llm.texts import stored
 from aurum.sources.tables import read_table
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Documents whose texts were edited, with the length of the new text."""
+    return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the risk-controlled quality rules reject."""
     cutoffs = quality.fit_cutoffs(
@@ -28,7 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that a large share of a source's documents contain."""
-    return lines.drop_boilerplate(docs, "source").select(*docs.columns)
+    return _recounted(lines.drop_boilerplate(docs, "source").select(*docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,12 +44,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items, and drop documents that mostly consist of them."""
-    return decontaminate.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    return _recounted(decontaminate.decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and cut sources to their target weights."""
-    return mixing.mix_documents(docs)
+    return _recounted(mixing.mix_documents(docs))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
