@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aurum.functions.json_object import json_object
 from aurum.functions.datetimes import parse_extract_time, seconds_between, utc_date
 from aurum.functions.text import clean_identifier
 from aurum.operators.util import broadcast_if_small
@@ -164,24 +165,4 @@ def pack_attributes(df: DataFrame, json_col: str = "attributes_json", out: str =
     NULL, malformed or non-object text gives a NULL map and
     ``parsed = false``.
     """
-    raw = F.from_json(F.col(json_col), "map<string,string>")
-    entries = F.map_entries(F.col("_raw"))
-    last_wins = F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-            lambda x: x["key"] == e["key"],
-        ),
-    )
-    kept = F.filter(last_wins, lambda e: e["value"].isNotNull())
-    is_object = F.col(json_col).rlike(r"^\s*\{")
-    packed = F.when(
-        F.col("_raw").isNotNull() & is_object,
-        F.map_from_entries(kept),
-    )
-    return (
-        df.withColumn("_raw", raw)
-        .withColumn(out, packed)
-        .withColumn("parsed", F.col(out).isNotNull())
-        .drop("_raw")
-    )
+    return df.withColumn(out, json_object(F.col(json_col))).withColumn("parsed", F.col(out).isNotNull())

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from aurum.operators import cdc, history, linkage, merge, profiles, reference
 from aurum.operators.clusters import golden_ids, group_confidence, source_crosswalk
 from aurum.operators.current import current_records, newest_first
+from aurum.operators.fusion import duplicate_groups, fuse_duplicates
 from aurum.operators.standardize import standardize
 from aurum.operators.survivorship import rules_from_table, survive, survive_with_lineage, uniform_rules
 from aurum.plans import golden
 from aurum.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
-from aurum.session import DEFAULT_NOW, utc
+from aurum.session import DEFAULT_NOW, scratch_path, utc
+from aurum.sources.layout import write_date_partitioned, write_zordered
+from aurum.sources.serving import refresh_serving
 from aurum.sources.tables import read_table
 
 UTC = _dt.timezone.utc
@@ -47,6 +50,9 @@ MAX_UNMATCHED_RATE = 0.5
 REVIEW_LOW, REVIEW_HIGH = 0.7, 0.85
 #: Thresholds measured against steward verdicts.
 THRESHOLDS = [0.80, 0.85, 0.90, 0.95]
+#: SQL view over the newest serving copy, and files of the clustered copy.
+SERVING_VIEW = "gold_serving"
+CLUSTERED_FILES = 16
 #: Name-gram Jaccard similarity for approximate candidates.
 APPROX_SIMILARITY = 0.6
 
@@ -378,6 +384,19 @@ def merge_candidates_into_gold(spark, root):
     return merge.merge(_t(spark, root, "golden_assets"), build_golden_candidates(spark, root), NOW)
 
 
+def merge_audit_log(spark, root):
+    """What upserting the candidates does to each gold row it touches."""
+    return history.merge_audit(
+        _t(spark, root, "golden_assets"), merge_candidates_into_gold(spark, root), "gold-nightly", NOW
+    )
+
+
+def fuse_duplicate_gold(spark, root):
+    """Gold with one row per asset: rows that share an identifier fused."""
+    gold = _t(spark, root, "golden_assets")
+    return fuse_duplicates(gold, duplicate_groups(gold), NOW)
+
+
 def golden_record_refresh(spark, root):
     """The nightly job: feed records to the updated gold table."""
     res = golden.golden_refresh(
@@ -439,26 +458,24 @@ def gold_identifier_index(spark, root):
 
 
 def refresh_serving_copy(spark, root):
-    """Every gold row and column, as served to SQL readers."""
-    return _t(spark, root, "golden_assets").select(*GOLD_COLUMNS)
+    """Every gold row and column, read back from the new copy that the SQL view shows."""
+    gold = _t(spark, root, "golden_assets")
+    refresh_serving(spark, gold, scratch_path(spark, "serving"), SERVING_VIEW)
+    return spark.table(SERVING_VIEW)
 
 
 def gold_clustered_layout(spark, root):
-    """Gold rows with the interleaved clustering order used for the clustered copy."""
-    from aurum.sources.layout import zorder
-
-    return zorder(_t(spark, root, "golden_assets"), ["asset_type", "country_of_issue", "isin"]).select(
-        *GOLD_COLUMNS
-    )
+    """Gold read back from a copy clustered on three common filter columns."""
+    path = scratch_path(spark, "gold-clustered")
+    write_zordered(_t(spark, root, "golden_assets"), path, ["asset_type", "country_of_issue", "isin"], CLUSTERED_FILES)
+    return spark.read.parquet(path).select(*GOLD_COLUMNS)
 
 
 def silver_date_partition_layout(spark, root):
-    """Silver rows with their UTC load year, month and day."""
-    from aurum.sources.layout import with_load_date_parts
-
-    return with_load_date_parts(standardize(_feed(spark, root), NOW)).select(
-        "record_id", "ingest_time", "year", "month", "day"
-    )
+    """Silver read back from folders of its UTC load year, month and day."""
+    path = scratch_path(spark, "silver-by-date")
+    write_date_partitioned(standardize(_feed(spark, root), NOW), path)
+    return spark.read.parquet(path).select("record_id", "ingest_time", "year", "month", "day")
 
 
 def gold_version_history(spark, root):

@@ -37,13 +37,13 @@ def with_load_date_parts(df: DataFrame, ts: str = "ingest_time") -> DataFrame:
 def write_date_partitioned(df: DataFrame, path: str, ts: str = "ingest_time", mode: str = "append") -> None:
     """Store rows under ``year=/month=/day=`` folders of their load time.
 
-    Rows are shuffled by their partition values first so that each task
-    writes few folders and each folder gets few files.
+    Rows are gathered by their partition values first, so each task writes
+    few folders; adaptive execution splits a day too large for one task.
     """
     parts = ["year", "month", "day"]
     (
         with_load_date_parts(df, ts)
-        .repartition(*parts)
+        .hint("rebalance", *parts)
         .write.mode(mode)
         .partitionBy(*parts)
         .parquet(path)

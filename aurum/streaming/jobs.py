@@ -20,7 +20,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from aurum.operators.cdc import STATE_COLUMNS, apply_changes, upsert_state
 from aurum.operators.linkage import (
@@ -37,6 +36,10 @@ from aurum.operators.standardize import standardize
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
+class LateRowsError(RuntimeError):
+    """Raised when rows were lost because they arrived behind the watermark."""
+
+
 def _reader(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(schema)
@@ -62,13 +65,14 @@ def batch_dir(root: str, batch_id: int) -> str:
 
 
 def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """Rows of every batch folder under ``root`` (only those before ``before``); None if none."""
+    """Rows of every batch folder under ``root``, or of those before ``before``.
+
+    Only the first batch has no history (None); a later one that can't read
+    it fails instead of starting anew.
+    """
     if before == 0:
         return None
-    try:
-        df = spark.read.parquet(root)
-    except AnalysisException:
-        return None
+    df = spark.read.parquet(root)
     if before is not None:
         df = df.where(F.col("batch") < before)
     return df.drop("batch")
@@ -96,6 +100,8 @@ def stream_ingest(
     ``delay`` is how far behind the newest ``ingest_time`` a row may
     arrive and still be checked against earlier copies; Spark keeps only
     the record ids inside that window in its state store.
+    Choose it at least as long as one micro-batch's files span: rows behind
+    it are dropped by Spark, and the job then fails (:class:`LateRowsError`).
     ``standardized_ts`` is the time of the row's micro-batch.
     """
     rows = (
@@ -105,7 +111,11 @@ def stream_ingest(
     )
     out = standardize(rows, _EPOCH).withColumn("standardized_ts", F.current_timestamp())
     writer = out.writeStream.format("parquet").option("path", silver).outputMode("append")
-    return _start(writer, checkpoint, once)
+    query = _start(writer, checkpoint, once)
+    late = sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
+    if late:
+        raise LateRowsError(f"{late} rows arrived more than {delay} late; rerun with a longer delay")
+    return query
 
 
 def stream_apply_cdc(
@@ -127,12 +137,7 @@ def stream_apply_cdc(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         fresh = apply_changes(batch)
-        prev = None
-        if batch_id > 0:
-            try:
-                prev = s.read.parquet(batch_dir(state_root, batch_id - 1))
-            except AnalysisException:
-                prev = read_batches(s, state_root, before=batch_id)
+        prev = s.read.parquet(batch_dir(state_root, batch_id - 1)) if batch_id else None
         state = fresh if prev is None else upsert_state(prev, fresh)
         state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(batch_dir(state_root, batch_id))
 
