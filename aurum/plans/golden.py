@@ -11,14 +11,16 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aurum.functions.ids import uuid_from_key
 from aurum.operators.clusters import group_confidence, match_groups
 from aurum.operators.current import current_records, latest_per_key, newest_first
+from aurum.operators.ingest import rows_after_marks
 from aurum.operators.linkage import DEFAULT_MATCH, MatchConfig, match_records
-from aurum.operators.merge import conform_gold, link_conflicts, merge
+from aurum.operators.merge import conform_gold, contested_gold, merge
 from aurum.operators.reference import normalize_asset_type, with_domain_priority
 from aurum.operators.standardize import standardize
 from aurum.operators.survivorship import rules_from_table, survive
@@ -174,7 +176,7 @@ def golden_refresh(
         matched=matched,
         candidates=candidates,
         gold=new_gold,
-        conflicts=link_conflicts(gold, candidates),
+        conflicts=contested_gold(gold, candidates),
     )
 
 
@@ -197,11 +199,22 @@ class RefreshPaths:
     conflicts: str
 
 
+def silver_marks(spark, silver: str) -> DataFrame:
+    """``record_source, high_water``: each feed's newest load in stored silver; empty before the first."""
+    try:
+        stored = spark.read.parquet(silver)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "record_source string, high_water timestamp")
+    return stored.groupBy("record_source").agg(F.max("ingest_time").alias("high_water"))
+
+
 def run_refresh(spark, paths: RefreshPaths, now: _dt.datetime, actor: str = "gold-nightly") -> RefreshResult:
     """The nightly job as one call: read, refresh, then write every output.
 
-    Silver is appended partitioned by load date, matches and conflicts
-    are replaced, the new gold table is written partitioned by
+    Silver gets the rows loaded since each feed's newest stored row,
+    partitioned by load date; matches and contested gold rows are replaced, the new gold table is written partitioned by
     ``asset_type``, and the merge's audit rows are appended last, after
     the gold they describe exists.
     """
@@ -219,7 +232,8 @@ def run_refresh(spark, paths: RefreshPaths, now: _dt.datetime, actor: str = "gol
         read_table(spark, paths.reference, "survivorship_rules"),
         now,
     )
-    write_date_partitioned(res.silver, paths.silver)
+    new, _ = rows_after_marks(feed, silver_marks(spark, paths.silver).checkpoint())
+    write_date_partitioned(standardize(new, now), paths.silver)
     res.matched.pairs.write.mode("overwrite").parquet(paths.matches)
     res.gold.write.mode("errorifexists").partitionBy("asset_type").parquet(paths.gold_out)
     res.conflicts.write.mode("overwrite").parquet(paths.conflicts)

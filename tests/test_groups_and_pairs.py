@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import random
 
 from pyspark.sql import functions as F
@@ -123,7 +124,22 @@ def test_run_refresh_writes_every_output(spark, small):
     audit = spark.read.parquet(paths.audit)
     moved = gold.where("record_version > 1 or record_create_ts = record_update_ts").count()
     assert 0 < audit.count() <= gold.count() and moved > 0
-    assert spark.read.parquet(paths.silver).count() == queries._feed(spark, small).count()
+    n = queries._feed(spark, small).count()
+    assert spark.read.parquet(paths.silver).count() == n
+    again = dataclasses.replace(paths, gold_in=paths.gold_out, gold_out=f"{out}/gold2")
+    run_refresh(spark, again, queries.NOW)
+    assert spark.read.parquet(paths.silver).count() == n
+
+
+def test_contested_gold_equals_the_conflicting_links(spark, medium):
+    from aurum.operators.merge import contested_gold, link_conflicts
+    from aurum.plans import queries
+
+    gold = queries._t(spark, medium, "golden_assets")
+    candidates = queries.build_golden_candidates(spark, medium).checkpoint()
+    losing = link_conflicts(gold, candidates).groupBy("gold_asset_id", "winner_candidate_asset_id").count()
+    want = {(r[0], r[1], r[2] + 1) for r in losing.collect()}
+    assert want and {tuple(r) for r in contested_gold(gold, candidates).collect()} == want
 
 
 def test_incremental_pairs_plus_old_pairs_equal_all_pairs(spark, small):
