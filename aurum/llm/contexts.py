@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from aurum.llm.texts import most_frequent, stored
 
+#: Distinct keys that a task counts in memory before it passes them on.
+MAX_COUNTED = 300_000
+
+
 def symbols(string: bytes) -> bytes:
     return string + b" " if string else b"\n"
 
@@ -30,21 +34,24 @@ def context_counts(strings: DataFrame, order: int) -> DataFrame:
     """
 
     def run(batches):
+        seen: Counter = Counter()
         for batch in batches:
-            seen: Counter = Counter()
             for model, string, n in zip(*[c.to_pylist() for c in batch.columns]):
                 line = b" " + symbols(string)
                 for end in range(2, len(line) + 1):
                     seen[model, line[max(0, end - order - 1) : end]] += n
-            keys = list(seen)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([m for m, _ in keys], pa.string()),
-                    pa.array([k for _, k in keys], pa.binary()),
-                    pa.array(list(seen.values()), pa.int64()),
-                ],
-                ["model", "key", "n"],
-            )
+            if len(seen) > MAX_COUNTED:
+                yield counted(seen)
+                seen = Counter()
+        yield counted(seen)
+
+    def counted(seen: Counter) -> pa.RecordBatch:
+        columns = [
+            pa.array([m for m, _ in seen], pa.string()),
+            pa.array([k for _, k in seen], pa.binary()),
+            pa.array(list(seen.values()), pa.int64()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["model", "key", "n"])
 
     longest = (
         strings.select("model", "string", "n")

@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aurum.llm.contexts import code_strings, context_counts, exclude, frequent_contexts
-from aurum.llm.texts import LANGUAGES, annotate, language, most_frequent, stored
+from aurum.llm.contexts import MAX_COUNTED, code_strings, context_counts, exclude, frequent_contexts
+from aurum.llm.texts import LANGUAGES, annotate, language, most_frequent, small_batches, stored
 
 #: Bytes of context, contexts kept in the trie, and words looked up in memory.
 ORDER = 6
@@ -48,16 +48,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """
 
     def run(batches):
+        seen: dict[tuple[bool, str], Counter] = defaultdict(Counter)
         for batch in batches:
-            seen: dict[tuple[bool, str], Counter] = defaultdict(Counter)
             for body, out, lang in zip(batch.column(0).cast(pa.binary()), *[c.to_pylist() for c in batch.columns[1:]]):
                 words = (body.as_py() or b"").lower().split()
                 words.append(b"")
                 seen[out, lang].update(words)
-            for (out, lang), counts in seen.items():
-                n = pa.array(list(counts.values()), pa.int64())
-                columns = [pa.array(list(counts), pa.binary()), n, pa.array([out] * len(n)), pa.array([lang] * len(n))]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "n", "held_out", "lang"])
+            if sum(map(len, seen.values())) > MAX_COUNTED:
+                yield from counted(seen)
+                seen.clear()
+        yield from counted(seen)
+
+    def counted(seen: dict[tuple[bool, str], Counter]):
+        for (out, lang), counts in seen.items():
+            n = pa.array(list(counts.values()), pa.int64())
+            columns = [pa.array(list(counts), pa.binary()), n, pa.array([out] * len(n)), pa.array([lang] * len(n))]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "held_out", "lang"])
 
     trained = F.when(~F.col("held_out"), F.col("n")).otherwise(0)
     return (
@@ -98,6 +104,7 @@ def score_texts(
     token, its end.  Repeated rows are scored each.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     texts = docs.select(
         F.col(id_col).alias("id"),
         F.col(text_col).alias("body"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.session import scratch_path
@@ -28,6 +28,17 @@ _ARROW = {
 }
 
 
+#: Rows per Arrow batch: texts are long, and Python workers keep the memory of their largest batch.
+BATCH_ROWS = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send at most ``BATCH_ROWS`` rows at a time to this session's Python workers."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def annotate(
     df: DataFrame,
     text_col: str,
@@ -41,6 +52,7 @@ def annotate(
     is computed as empty.  Columns travel under positional names, so input
     columns named like a new field do no harm: the new field replaces them.
     """
+    small_batches(df.sparkSession)
     new = {name for name, _ in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
     types = [_ARROW[t] for _, t in fields]
