@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -200,11 +201,12 @@ def find_leaks(
     keep = docs.columns if keep is None else keep
     out = None
     for block in _blocks(items, item_id, item_text, block_words):
-        automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
+        # Broadcasts pickle classes by name, so only the automaton's plain tables are sent.
+        tables = docs.sparkSession.sparkContext.broadcast(vars(ItemAutomaton(block, window)))
 
-        def scan(text: bytes, automaton=automaton) -> tuple:
+        def scan(text: bytes, tables=tables) -> tuple:
             words = words_of(text)
-            spans, found = automaton.value.scan(words)
+            spans, found = ItemAutomaton.scan(SimpleNamespace(**tables.value), words)
             return len(words), [x for span in spans for x in span], sorted(i for i in found if i is not None)
 
         if out is None:
