@@ -5,7 +5,9 @@ sequences with the smallest hash in each window (minimisers).  Equal
 passages select equal positions, so any repeated passage of ``MIN_WORDS``
 has a kept suffix in each copy.  Suffixes whose first words occur once are
 dropped early; the rest is range-sorted over the cluster, neighbours are
-compared, and matches are extended to the right and to the left.
+compared, and matches are extended to the right and to the left.  A shorter
+repeat can part two copies in suffix order, so a second order, by the words
+before the selected ones, brings copies with the longest common past together.
 
 Suffixes are compared by 32-bit hashes of their words; A-Z count as lower
 case and the kind of white space does not matter.
@@ -146,6 +148,17 @@ def _border(one: pa.Table, names: list[str]) -> pa.RecordBatch:
 _MATCH = "row bigint, first bigint, end bigint, at bigint, right binary, left binary"
 
 
+def _compared(suffixes: DataFrame, order: list) -> DataFrame:
+    """``row, first, end`` of the passages that neighbours in this order share."""
+    found = stored(
+        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches, _MATCH), "passage-matches"
+    )
+    # Two suffixes per partition: neighbours that the partitions' borders parted.
+    borders = found.where("right is not null").select("row", "at", "right", "left")
+    parted = borders.coalesce(1).sortWithinPartitions(*order).mapInArrow(_matches, _MATCH)
+    return found.unionByName(parted).where("first is not null").select("row", "first", "end")
+
+
 def join_spans(spans: list[tuple[int, int]]) -> list[int]:
     """Overlapping or touching passages joined, as first, end, first, end..."""
     out: list[int] = []
@@ -168,7 +181,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``passages`` holds disjoint word ranges (first, end, first, end...; ends
     exclusive) whose words occur in another place too, in passages of
     ``MIN_WORDS`` or more; ``n_repeated`` counts those words.  Every copy is
-    reported.  Rows equal in id and text count as one text; NULL and short
+    reported.  A word or phrase said over and over in one place counts where
+    its copies are long enough to be told apart, not where a short run only
+    repeats itself one step further.  Rows equal in id and text count as one text; NULL and short
     texts repeat nothing.
     """
     texts = docs.where(F.col(text_col).isNotNull()).select(
@@ -188,14 +203,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .mapInArrow(_contexts, _SUFFIX),
         "suffix-contexts",
     )
-    order = ["right", "row", "at"]
-    found = stored(
-        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches, _MATCH), "passage-matches"
+    seed = F.substring("right", 1, 4 * SEED_WORDS)
+    spans = _compared(suffixes, ["right", "left", "row", "at"]).unionByName(
+        _compared(suffixes, [seed, "left", "right", "row", "at"])
     )
-    # Two suffixes per partition: neighbours that the partitions' borders parted.
-    borders = found.where("right is not null").select("row", "at", "right", "left")
-    parted = borders.coalesce(1).sortWithinPartitions(*order).mapInArrow(_matches, _MATCH)
-    spans = found.unionByName(parted).where("first is not null")
     by_row = (
         spans.groupBy("row", "first").agg(F.max("end").alias("end"))
         .groupBy("row").agg(F.collect_list("first").alias("firsts"), F.collect_list("end").alias("ends"))

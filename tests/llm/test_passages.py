@@ -36,5 +36,20 @@ def test_equals_search_for_every_window(spark):
     assert got == plain(texts)
 
 
+def test_shorter_repeats_do_not_part_copies(spark):
+    rng = random.Random(9)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    texts: dict[int, str | None] = {}
+    for k in range(20):
+        passage = fresh(52)
+        for _ in range(2):
+            texts[len(texts)] = " ".join(fresh(60) + passage + fresh(60))
+        for _ in range(20):
+            texts[len(texts)] = " ".join(fresh(60) + passage[15 + k :] + fresh(60))
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: set(range(*r["passages"])) for r in passages.repeated_passages(df).collect()}
+    assert got == plain(texts)
+
+
 def test_empty_table(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
