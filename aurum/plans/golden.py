@@ -16,16 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aurum.functions.ids import uuid_from_key
+from aurum.functions.text import clean_code, clean_identifier, trim_spaces
+from aurum.operators.cdc import apply_changes
 from aurum.operators.clusters import group_confidence, match_groups
 from aurum.operators.current import current_records, latest_per_key, newest_first
-from aurum.operators.ingest import rows_after_marks
+from aurum.operators.history import merge_audit
+from aurum.operators.ingest import ingest_landing, number_records, rows_after_marks
 from aurum.operators.linkage import DEFAULT_MATCH, MatchConfig, match_records
 from aurum.operators.merge import conform_gold, contested_gold, merge
 from aurum.operators.reference import normalize_asset_type, with_domain_priority
 from aurum.operators.standardize import standardize
 from aurum.operators.survivorship import rules_from_table, survive
+from aurum.operators.verdicts import current_verdicts, judged_pairs
 from aurum.schemas import GOLD_SCHEMA, SURVIVED_ATTRIBUTES
 from aurum.session import checkpoint_dir
+from aurum.sources.layout import write_date_partitioned
+from aurum.sources.tables import read_layer, read_table
 
 
 @dataclasses.dataclass
@@ -35,6 +41,7 @@ class Matched:
     current: DataFrame
     pairs: DataFrame
     groups: DataFrame
+    verdicts: DataFrame | None = None
 
     @property
     def members(self) -> DataFrame:
@@ -48,17 +55,26 @@ def current_silver(feed: DataFrame, now: _dt.datetime) -> DataFrame:
 
 
 def match_and_group(
-    feed: DataFrame, now: _dt.datetime, cfg: MatchConfig = DEFAULT_MATCH
+    feed: DataFrame, now: _dt.datetime, cfg: MatchConfig = DEFAULT_MATCH, reviews: DataFrame | None = None
 ) -> Matched:
-    """Standardize, keep current records, match them and cluster the matches."""
+    """Standardize, keep current records, match them and cluster the matches.
+
+    With ``reviews``, steward verdicts overrule the score: confirmed pairs
+    are joined and rejected ones are not.
+    """
     checkpoint_dir(feed.sparkSession)
     # The current records feed both pair sides, the groups, survivorship and
     # the newest-member choice; materialize them once instead of rescanning
     # and re-ranking the whole feed for each.
     current = current_silver(feed, now).checkpoint()
-    pairs = match_records(current, now, cfg).checkpoint()
+    pairs = match_records(current, now, cfg)
+    verdicts = None
+    if reviews is not None:
+        verdicts = current_verdicts(reviews, feed, current).checkpoint()
+        pairs = judged_pairs(pairs, verdicts)
+    pairs = pairs.checkpoint()
     groups = match_groups(current, pairs)
-    return Matched(current, pairs, groups)
+    return Matched(current, pairs, groups, verdicts)
 
 
 def newest_member(members: DataFrame) -> DataFrame:
@@ -160,12 +176,14 @@ def golden_refresh(
     now: _dt.datetime,
     cfg: MatchConfig = DEFAULT_MATCH,
     on_conflict: str = "best",
+    reviews: DataFrame | None = None,
 ) -> RefreshResult:
     """Raw feed records to the new gold table, in one call.
 
     With ``gold=None`` the job bootstraps: every candidate is inserted.
+    ``reviews`` are steward verdicts that correct the match groups.
     """
-    matched = match_and_group(feed, now, cfg)
+    matched = match_and_group(feed, now, cfg, reviews)
     candidates = group_candidates(matched, type_map, priorities, rules).checkpoint()
     spark = feed.sparkSession
     if gold is None:
@@ -218,10 +236,6 @@ def run_refresh(spark, paths: RefreshPaths, now: _dt.datetime, actor: str = "gol
     ``asset_type``, and the merge's audit rows are appended last, after
     the gold they describe exists.
     """
-    from aurum.operators.history import merge_audit
-    from aurum.sources.layout import write_date_partitioned
-    from aurum.sources.tables import read_layer, read_table
-
     feed = read_layer(spark, paths.feed)
     gold = read_layer(spark, paths.gold_in) if paths.gold_in else None
     res = golden_refresh(
@@ -235,9 +249,69 @@ def run_refresh(spark, paths: RefreshPaths, now: _dt.datetime, actor: str = "gol
     new, _ = rows_after_marks(feed, silver_marks(spark, paths.silver).checkpoint())
     write_date_partitioned(standardize(new, now), paths.silver)
     res.matched.pairs.write.mode("overwrite").parquet(paths.matches)
-    res.gold.write.mode("errorifexists").partitionBy("asset_type").parquet(paths.gold_out)
-    res.conflicts.write.mode("overwrite").parquet(paths.conflicts)
     before = gold if gold is not None else spark.createDataFrame([], GOLD_SCHEMA)
-    written = read_layer(spark, paths.gold_out)
-    merge_audit(before, written, actor, now).write.mode("append").parquet(paths.audit)
+    _write_merge(before, res.gold, res.conflicts, paths, actor, now)
     return res
+
+
+def _write_merge(before: DataFrame, gold: DataFrame, conflicts: DataFrame, paths: RefreshPaths, actor: str, now) -> None:
+    """Write the merged gold table and its conflicts, then append audit rows of what was written."""
+    gold.write.mode("errorifexists").partitionBy("asset_type").parquet(paths.gold_out)
+    conflicts.write.mode("overwrite").parquet(paths.conflicts)
+    written = before.sparkSession.read.schema(GOLD_SCHEMA).parquet(paths.gold_out)
+    merge_audit(before, written, actor, now).write.mode("append").parquet(paths.audit)
+
+
+def load_and_refresh(
+    spark, root: str, feeds: dict[str, str], paths: RefreshPaths, quarantine: str, now: _dt.datetime
+) -> RefreshResult:
+    """Landed files to the new gold table, in one call.
+
+    Records of files below ``root`` that bronze (``paths.feed``) lacks are
+    appended to it, then the nightly job runs on all of bronze.  ``feeds``
+    maps each feed to its file format.  ``quarantine`` lists the files that
+    did not parse.  A run repeated after a failure loads no file twice.
+    """
+    landed, unparsed = ingest_landing(spark, root, feeds, now)
+    number_records(landed, read_layer(spark, paths.feed)).write.mode("append").parquet(paths.feed)
+    unparsed.write.mode("overwrite").parquet(quarantine)
+    return run_refresh(spark, paths, now)
+
+
+# Changes of source records to gold ---------------------------------------------------------
+
+#: What a gold row takes from a change event; the change feed carries no legal name or score.
+CHANGED_COLUMNS = ("name",)
+
+
+def change_candidates(changes: DataFrame) -> DataFrame:
+    """One golden candidate per source key that the change feed leaves undeleted.
+
+    Ids derive from the source key; columns that the feed does not carry are NULL.
+    """
+    values = {
+        "asset_id": uuid_from_key("asset_id"),
+        "name": trim_spaces("name"),
+        "isin": clean_identifier("isin"),
+        "ticker": clean_code("ticker"),
+        "currency": clean_code("currency"),
+        "record_source": F.col("record_source"),
+        "record_update_ts": F.col("change_ts"),
+        "match_confidence": F.lit(0.0),
+        "attributes": F.create_map(),
+    }
+    state = apply_changes(changes).where("not is_deleted")
+    return conform_gold(state.select(*[values.get(c, F.lit(None)).alias(c) for c in GOLD_SCHEMA.names]))
+
+
+def merge_changes(gold: DataFrame, changes: DataFrame, now: _dt.datetime) -> DataFrame:
+    """Gold after the change feed's corrections; deleted source keys change no gold row."""
+    return merge(gold, change_candidates(changes), now, updated_columns=CHANGED_COLUMNS)
+
+
+def run_change_refresh(spark, changes: str, paths: RefreshPaths, now: _dt.datetime, actor: str = "gold-changes") -> None:
+    """Merge the stored change feed into ``paths.gold_in`` and write gold, conflicts and audit rows."""
+    gold = read_layer(spark, paths.gold_in)
+    candidates = change_candidates(read_layer(spark, changes))
+    merged = merge(gold, candidates, now, updated_columns=CHANGED_COLUMNS)
+    _write_merge(gold, merged, contested_gold(gold, candidates), paths, actor, now)

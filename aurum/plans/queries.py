@@ -20,6 +20,7 @@ from aurum.operators.current import current_records, newest_first
 from aurum.operators.fusion import duplicate_groups, fuse_duplicates
 from aurum.operators.standardize import standardize
 from aurum.operators.survivorship import rules_from_table, survive, survive_with_lineage, uniform_rules
+from aurum.operators.verdicts import with_rejected_pairs
 from aurum.plans import golden
 from aurum.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
 from aurum.session import DEFAULT_NOW, scratch_path, utc
@@ -271,6 +272,12 @@ def match_groups_components(spark, root):
     return _matched(spark, root).groups
 
 
+def regroup_by_steward_verdicts(spark, root):
+    """Match groups corrected by steward verdicts, marking those that still join a rejected pair."""
+    m = golden.match_and_group(_feed(spark, root), NOW, reviews=_t(spark, root, "review_labels"))
+    return with_rejected_pairs(m.groups, m.verdicts)
+
+
 def distinct_assets_newest(spark, root):
     """Distinct assets with the newest name and ISIN of each."""
     m = _matched(spark, root)
@@ -410,6 +417,11 @@ def golden_record_refresh(spark, root):
     return res.gold
 
 
+def apply_cdc_to_gold(spark, root):
+    """Gold with the corrections of custody's change feed."""
+    return golden.merge_changes(_t(spark, root, "golden_assets"), _t(spark, root, "asset_changes"), NOW)
+
+
 def full_reconcile(spark, root):
     """Existing and rebuilt golden records labelled new, changed, same or orphaned."""
     from aurum.plans.reconcile import reconcile
