@@ -26,6 +26,7 @@ def distinct_events(changes: DataFrame) -> DataFrame:
 
 
 def _state_of(events: DataFrame) -> DataFrame:
+    """The highest-sequence event per key; repeated events are equal, so any copy will do."""
     payload = F.struct(
         "record_source", "seq", "change_ts", "op", *CDC_VALUE_COLUMNS
     )
@@ -43,13 +44,12 @@ def _state_of(events: DataFrame) -> DataFrame:
 
 def apply_changes(changes: DataFrame) -> DataFrame:
     """Current state per key: the highest-sequence event wins; deletes are tombstones."""
-    return _state_of(distinct_events(changes))
+    return _state_of(changes)
 
 
 def state_as_of(changes: DataFrame, ts: _dt.datetime) -> DataFrame:
     """The state the change feed had produced by commit time ``ts``."""
-    counted = distinct_events(changes).where(F.col("change_ts") <= F.lit(ts).cast("timestamp"))
-    return _state_of(counted)
+    return _state_of(changes.where(F.col("change_ts") <= F.lit(ts).cast("timestamp")))
 
 
 def upsert_state(state: DataFrame, batch_state: DataFrame) -> DataFrame:
