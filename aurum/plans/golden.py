@@ -131,15 +131,17 @@ def group_candidates(
     return conform_gold(out)
 
 
-def candidates_per_asset_id(feed: DataFrame, now: _dt.datetime) -> DataFrame:
+def candidates_per_asset_id(feed: DataFrame, now: _dt.datetime, within: tuple[str, ...] = ()) -> DataFrame:
     """Golden candidates as the plain survivorship step forms them.
 
     The newest standardized row per raw ``asset_id`` across all feeds
     (NULL ids form one group) becomes a candidate whose id is derived
     from its ``record_id``.  Same-text keys of different feeds collapse.
+    With ``within``, each value of those columns forms its own candidates
+    and the columns follow the gold ones.
     """
     silver = standardize(feed, now).dropDuplicates(["record_id"])
-    newest = latest_per_key(silver, ["asset_id"], newest_first())
+    newest = latest_per_key(silver, [*within, "asset_id"], newest_first())
     return conform_gold(
         newest.select(
             uuid_from_key("record_id").alias("asset_id"),
@@ -152,7 +154,9 @@ def candidates_per_asset_id(feed: DataFrame, now: _dt.datetime) -> DataFrame:
             F.lit(1).cast("bigint").alias("record_version"),
             F.lit(0.0).alias("match_confidence"),
             F.lit(None).cast(GOLD_SCHEMA["provenance"].dataType).alias("provenance"),
-        )
+            *within,
+        ),
+        *within,
     )
 
 

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: ingest, change capture and incremental matching.
+"""Structured Streaming jobs: ingest, change capture, incremental matching and gold merges.
 
 Each job reads a folder of files as a stream with an explicit schema and
 keeps its progress in a checkpoint folder, so a stopped job restarts at
@@ -31,7 +31,10 @@ from aurum.operators.linkage import (
     score_pairs,
     with_block_key,
 )
+from aurum.operators.load_merges import LOAD_COLUMNS, merge_loads
 from aurum.operators.standardize import standardize
+from aurum.plans.golden import candidates_per_asset_id
+from aurum.schemas import GOLD_SCHEMA
 
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -40,12 +43,12 @@ class LateRowsError(RuntimeError):
     """Raised when rows were lost because they arrived behind the watermark."""
 
 
-def _reader(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def _reader(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """The files below ``path`` as a stream; None takes all that have arrived in one micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _start(writer, checkpoint: str, once: bool):
@@ -184,3 +187,37 @@ def stream_match(
 
     writer = _reader(spark, source, schema, files_per_batch).writeStream.foreachBatch(step)
     return _start(writer, checkpoint, once)
+
+
+def stream_merge(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    gold: DataFrame,
+    gold_root: str,
+    loads_root: str,
+    checkpoint: str,
+    once: bool = True,
+):
+    """Keep gold current from arriving feed rows, as one merge per loaded file.
+
+    ``gold`` is the starting table.  A micro-batch takes every row that has
+    arrived, merges its loads in load order and writes the next gold version
+    as its own folder.  Loads merged by earlier micro-batches are listed below
+    ``loads_root`` and change nothing when they arrive again, so all rows of
+    one load must arrive together, and loads in order.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        before = s.read.schema(GOLD_SCHEMA).parquet(batch_dir(gold_root, batch_id - 1)) if batch_id else gold
+        merged = read_batches(s, loads_root, before=batch_id)
+        if merged is not None:
+            batch = batch.join(merged, list(LOAD_COLUMNS), "left_anti")
+        rows = batch.withColumn("load", F.struct(*LOAD_COLUMNS))
+        candidates = candidates_per_asset_id(rows, _EPOCH, within=("load",))
+        merge_loads(before, candidates).write.mode("overwrite").parquet(batch_dir(gold_root, batch_id))
+        batch.select(*LOAD_COLUMNS).distinct().write.mode("overwrite").parquet(batch_dir(loads_root, batch_id))
+
+    writer = _reader(spark, source, schema, None).writeStream.foreachBatch(step)
+    return _start(writer, checkpoint, once)
