@@ -52,10 +52,9 @@ def state_as_of(changes: DataFrame, ts: _dt.datetime) -> DataFrame:
     return _state_of(changes.where(F.col("change_ts") <= F.lit(ts).cast("timestamp")))
 
 
-def upsert_state(state: DataFrame, batch_state: DataFrame) -> DataFrame:
-    """Combine a stored state with the state of newer events; higher ``seq`` wins."""
-    both = state.select(*STATE_COLUMNS).unionByName(batch_state.select(*STATE_COLUMNS))
-    win = both.groupBy("asset_id").agg(
+def newest_states(states: DataFrame) -> DataFrame:
+    """One state per key of several stored ones: the highest ``seq`` wins."""
+    win = states.groupBy("asset_id").agg(
         F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "asset_id"]), "seq").alias("w")
     )
     return win.select("asset_id", *[F.col(f"w.{c}").alias(c) for c in STATE_COLUMNS[1:]])

@@ -308,32 +308,22 @@ def incremental_pairs(new: DataFrame, index: DataFrame, cfg: MatchConfig = DEFAU
     ``index`` holds the already indexed records; ``new`` the records
     loaded since.  A new record pairs with indexed records of its block
     and with the other new records of its block; the earlier record in
-    ``(ingest_time, record_id)`` is the left one.
+    ``(ingest_time, record_id)`` is the left one.  Both inputs hold each
+    record once, so every pair is formed once.
     """
     fresh = block_index(new, cfg)
-    a = fresh.select(
-        "block_key", F.col("record_id").alias("n_id"), F.col("ingest_time").alias("n_ts")
+    a = fresh.select("block_key", F.col("record_id").alias("a_id"), F.col("ingest_time").alias("a_ts"))
+    b = fresh.select("block_key", F.col("record_id").alias("b_id"), F.col("ingest_time").alias("b_ts"))
+    old = (
+        index.join(fresh.select("record_id"), "record_id", "left_anti")
+        .select("block_key", F.col("record_id").alias("b_id"), F.col("ingest_time").alias("b_ts"))
     )
-    olds = index.select(
-        "block_key", F.col("record_id").alias("o_id"), F.col("ingest_time").alias("o_ts")
-    ).join(fresh.select(F.col("record_id").alias("o_id")), "o_id", "left_anti")
-    with_old = a.join(olds, "block_key").select(
-        "block_key", F.col("n_id").alias("x"), "n_ts", F.col("o_id").alias("y"),
-        F.col("o_ts").alias("y_ts"),
-    )
-    b = fresh.select("block_key", F.col("record_id").alias("y"), F.col("ingest_time").alias("y_ts"))
-    among_new = a.withColumnRenamed("n_id", "x").join(b, "block_key").where(
-        F.col("x") != F.col("y")
-    )
-    both = with_old.unionByName(among_new.select("block_key", "x", "n_ts", "y", "y_ts"))
-    x_first = _ordered(F.col("n_ts"), F.col("x"), F.col("y_ts"), F.col("y"))
-    return (
-        both.select(
-            F.when(x_first, F.col("x")).otherwise(F.col("y")).alias("left_record_id"),
-            F.when(x_first, F.col("y")).otherwise(F.col("x")).alias("right_record_id"),
-            "block_key",
-        )
-        .dropDuplicates(["left_record_id", "right_record_id"])
+    a_first = _ordered(F.col("a_ts"), F.col("a_id"), F.col("b_ts"), F.col("b_id"))
+    among_new = a.join(b, "block_key").where((F.col("a_id") != F.col("b_id")) & a_first)
+    return a.join(old, "block_key").unionByName(among_new).select(
+        F.when(a_first, F.col("a_id")).otherwise(F.col("b_id")).alias("left_record_id"),
+        F.when(a_first, F.col("b_id")).otherwise(F.col("a_id")).alias("right_record_id"),
+        "block_key",
     )
 
 

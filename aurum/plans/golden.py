@@ -21,18 +21,22 @@ from aurum.operators.cdc import apply_changes
 from aurum.operators.clusters import group_confidence, match_groups
 from aurum.operators.current import current_records, latest_per_key, newest_first
 from aurum.operators.history import merge_audit
-from aurum.operators.ingest import ingest_landing, number_records, rows_after_marks
+from aurum.operators.ingest import ingest_landing, number_records, rows_after_marks, validate
 from aurum.operators.linkage import DEFAULT_MATCH, MatchConfig, match_records
 from aurum.operators.merge import conform_gold, contested_gold, merge
+from aurum.operators.profiles import match_quality
 from aurum.operators.reference import normalize_asset_type, with_domain_priority
 from aurum.operators.standardize import standardize
-from aurum.operators.survivorship import rules_from_table, survive
+from aurum.operators.survivorship import rules_from_table, survive, survive_with_lineage
 from aurum.operators.verdicts import current_verdicts, judged_pairs
 from aurum.schemas import GOLD_SCHEMA, SURVIVED_ATTRIBUTES
 from aurum.session import checkpoint_dir
 from aurum.sources.layout import write_date_partitioned
 from aurum.sources.tables import read_layer, read_table
 
+#: A feed is flagged when more than this share of its current records found no match.
+MAX_UNMATCHED_RATE = 0.5
+
 
 @dataclasses.dataclass
 class Matched:
@@ -208,7 +212,9 @@ class RefreshPaths:
 
     ``gold_in`` is the current gold table (absent on the first run);
     ``gold_out`` must be a new folder, since a Parquet table cannot be
-    overwritten while it is being read.
+    overwritten while it is being read.  Below ``reports``, if given, a run
+    leaves its golden candidates, the reason for each of their values, records
+    that failed validation, and match figures per feed.
     """
 
     feed: str
@@ -219,6 +225,7 @@ class RefreshPaths:
     matches: str
     audit: str
     conflicts: str
+    reports: str | None = None
 
 
 def silver_marks(spark, silver: str) -> DataFrame:
@@ -242,22 +249,32 @@ def run_refresh(spark, paths: RefreshPaths, now: _dt.datetime, actor: str = "gol
     """
     feed = read_layer(spark, paths.feed)
     gold = read_layer(spark, paths.gold_in) if paths.gold_in else None
-    res = golden_refresh(
-        feed,
-        gold,
-        read_table(spark, paths.reference, "asset_type_map"),
-        read_table(spark, paths.reference, "source_priorities"),
-        read_table(spark, paths.reference, "survivorship_rules"),
-        now,
-    )
+    policy = [read_table(spark, paths.reference, t) for t in ("asset_type_map", "source_priorities", "survivorship_rules")]
+    res = golden_refresh(feed, gold, *policy, now)
     new, _ = rows_after_marks(feed, silver_marks(spark, paths.silver).checkpoint())
     write_date_partitioned(standardize(new, now), paths.silver)
     res.matched.pairs.write.mode("overwrite").parquet(paths.matches)
     before = gold if gold is not None else spark.createDataFrame([], GOLD_SCHEMA)
     _write_merge(before, res.gold, res.conflicts, paths, actor, now)
+    if paths.reports:
+        _write_reports(feed, res, *policy, paths.reports, now)
     return res
 
 
+def _write_reports(
+    feed: DataFrame, res: RefreshResult, type_map: DataFrame, priorities: DataFrame, rules: DataFrame, root: str, now
+) -> None:
+    """Replace the run's candidates, reasons and invalid records, and append its match figures."""
+    res.candidates.write.mode("overwrite").parquet(f"{root}/candidates")
+    members = with_domain_priority(res.matched.members, type_map, priorities)
+    reasons = survive_with_lineage(members, rules_from_table(rules))
+    reasons.withColumn("asset_id", uuid_from_key("group_id")).write.mode("overwrite").parquet(f"{root}/reasons")
+    invalid = validate(res.silver, feed).where("not is_valid")
+    invalid.write.mode("overwrite").parquet(f"{root}/invalid_records")
+    figures = match_quality(res.matched.current, res.matched.pairs, MAX_UNMATCHED_RATE)
+    figures.withColumn("run_ts", F.lit(now).cast("timestamp")).write.mode("append").parquet(f"{root}/match_figures")
+
+
 def _write_merge(before: DataFrame, gold: DataFrame, conflicts: DataFrame, paths: RefreshPaths, actor: str, now) -> None:
     """Write the merged gold table and its conflicts, then append audit rows of what was written."""
     gold.write.mode("errorifexists").partitionBy("asset_type").parquet(paths.gold_out)

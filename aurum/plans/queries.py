@@ -45,8 +45,6 @@ INCREMENTAL_FROM = _dt.datetime(2026, 11, 1, tzinfo=UTC)
 REPROCESS_AS_OF = _dt.datetime(2026, 10, 31, tzinfo=UTC)
 #: A record is late when loaded more than this many hours after extraction.
 MAX_LAG_HOURS = 24.0
-#: A feed is flagged when more than this share of its current records found no match.
-MAX_UNMATCHED_RATE = 0.5
 #: Score band of the steward review queue.
 REVIEW_LOW, REVIEW_HIGH = 0.7, 0.85
 #: Thresholds measured against steward verdicts.
@@ -253,7 +251,7 @@ def match_quality_metrics(spark, root):
     """Matched and unmatched current records per feed."""
     current = _current(spark, root)
     pairs = linkage.match_records(current, NOW)
-    return profiles.match_quality(current, pairs, MAX_UNMATCHED_RATE)
+    return profiles.match_quality(current, pairs, golden.MAX_UNMATCHED_RATE)
 
 
 def learned_pair_classifier(spark, root):

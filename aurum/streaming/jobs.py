@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aurum.operators.cdc import STATE_COLUMNS, apply_changes, upsert_state
+from aurum.operators.cdc import STATE_COLUMNS, apply_changes, newest_states
 from aurum.operators.linkage import (
     DEFAULT_MATCH,
     PAIR_SIDE_COLUMNS,
@@ -36,6 +36,9 @@ from aurum.operators.standardize import standardize
 from aurum.plans.golden import candidates_per_asset_id
 from aurum.schemas import GOLD_SCHEMA
 
+#: Micro-batches after which the change-capture state is folded into one folder.
+COMPACT_EVERY = 50
+
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
@@ -88,6 +91,13 @@ def latest_batch(spark: SparkSession, root: str) -> DataFrame:
     return df.where(F.col("batch") == F.lit(newest)).drop("batch")
 
 
+def current_state(spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """The state that :func:`stream_apply_cdc` keeps below ``root``, one row per key."""
+    stored = spark.read.parquet(root)
+    newest = stored.agg(F.max("batch")).first()[0]
+    return newest_states(stored.where(F.col("batch") >= newest - newest % compact_every))
+
+
 def stream_ingest(
     spark: SparkSession,
     source: str,
@@ -129,19 +139,22 @@ def stream_apply_cdc(
     checkpoint: str,
     files_per_batch: int = 1,
     once: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Keep the per-key source state current from a stream of change events.
 
     Each micro-batch reduces its events to one winner per key (highest
-    ``seq``, deletes as tombstones) and upserts them into the state left
-    by the previous batch; the result is this batch's state folder.
+    ``seq``, deletes as tombstones) and writes only those; every
+    ``compact_every``-th one also folds in the folders since the last such
+    batch, so that :func:`current_state` never reads more folders than that.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        fresh = apply_changes(batch)
-        prev = s.read.parquet(batch_dir(state_root, batch_id - 1)) if batch_id else None
-        state = fresh if prev is None else upsert_state(prev, fresh)
+        state = apply_changes(batch).select(*STATE_COLUMNS)
+        if batch_id and batch_id % compact_every == 0:
+            stored = batch.sparkSession.read.parquet(state_root)
+            since = F.col("batch").between(batch_id - compact_every, batch_id - 1)
+            state = newest_states(stored.where(since).select(*STATE_COLUMNS).unionByName(state))
         state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(batch_dir(state_root, batch_id))
 
     writer = _reader(spark, source, schema, files_per_batch).writeStream.foreachBatch(upsert)

@@ -7,7 +7,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from aurum.operators.cdc import apply_changes
 from aurum.operators.clusters import component_labels
+from aurum.streaming.jobs import current_state, stream_apply_cdc
 
 
 def _union_find(edges):
@@ -155,6 +157,19 @@ def test_incremental_pairs_plus_old_pairs_equal_all_pairs(spark, small):
     def pairs(df):
         return {tuple(r) for r in candidate_pairs(with_block_key(df)).select(*key).collect()}
 
-    fresh = {tuple(r) for r in incremental_pairs(new, block_index(old)).select(*key).collect()}
+    formed = [tuple(r) for r in incremental_pairs(new, block_index(old)).select(*key).collect()]
+    fresh = set(formed)
+    assert len(fresh) == len(formed)
     assert not fresh & pairs(old)
     assert fresh | pairs(old) == pairs(silver)
+
+
+def test_change_state_survives_compaction(spark, small, tmp_path):
+    changes = spark.read.parquet(f"{small}/asset_changes.parquet")
+    for part in range(5):
+        changes.where(F.pmod("seq", F.lit(5)) == part).coalesce(1).write.parquet(str(tmp_path / "in" / str(part)))
+    args = str(tmp_path / "in" / "*"), changes.schema, str(tmp_path / "state"), str(tmp_path / "checkpoint")
+    stream_apply_cdc(spark, *args, compact_every=2)
+    state = current_state(spark, args[2], compact_every=2)
+    expected = apply_changes(changes).select(*state.columns)
+    assert sorted(map(repr, state.collect())) == sorted(map(repr, expected.collect()))

@@ -102,6 +102,7 @@ def test_landed_files_reach_gold_once(spark, small, tmp_path):
         paths = golden.RefreshPaths(
             feed=f"{tmp_path}/bronze", reference=small, gold_in=table_path(small, "golden_assets"), gold_out=f"{tmp_path}/gold{n}",
             silver=f"{tmp_path}/silver", matches=f"{tmp_path}/matches", audit=f"{tmp_path}/audit", conflicts=f"{tmp_path}/conflicts",
+            reports=f"{tmp_path}/reports",
         )
         golden.load_and_refresh(spark, f"{tmp_path}/in", {"custody": "csv", "oms": "json"}, paths, f"{tmp_path}/quarantine", NOW)
         return [spark.read.parquet(f"{tmp_path}/{t}") for t in ("bronze", "silver", f"gold{n}", "quarantine")]
@@ -114,6 +115,13 @@ def test_landed_files_reach_gold_once(spark, small, tmp_path):
     assert gold.where("isin in ('ZZ01', 'ZZ02', 'ZZ03')").count() == 3
     assert [r["source_file"] for r in quarantine.collect()] == ["landing/oms/2026/12/01/c.json"]
     sizes = stored.count(), silver.count()
+    reports = {t: spark.read.parquet(f"{tmp_path}/reports/{t}") for t in ("candidates", "reasons", "invalid_records", "match_figures")}
+    assert reports["reasons"].select("asset_id").distinct().count() == reports["candidates"].count()
+    zeta = reports["candidates"].where("isin = 'ZZ01'").join(reports["reasons"].where("attribute = 'isin'"), "asset_id").collect()
+    assert [(r["value"], r["winner_source"], r["winner_record_id"]) for r in zeta] == [("ZZ01", "custody", last + 2)]
+    assert reports["invalid_records"].where("size(reasons) = 0").count() == 0 < reports["invalid_records"].count()
+    assert reports["match_figures"].where("record_source = 'custody'").count() == 1
     again = run(2)
+    assert spark.read.parquet(f"{tmp_path}/reports/match_figures").where("record_source = 'custody'").count() == 2
     assert (again[0].count(), again[1].count()) == sizes
     assert set(again[2].select("asset_id").collect()) == set(gold.select("asset_id").collect())
