@@ -1,18 +1,18 @@
 """Scoring texts with a language model: prediction by partial matching over bytes.
 
-The model is a trie of byte contexts with their followers, counted over all
+The model holds all byte contexts with their followers, counted over all
 training texts.  A byte is predicted from the longest known context; if it
 never followed there, the model pays an escape (estimated from the number of
 distinct followers), excludes the bytes already ruled out, and goes on with
 the next shorter context.
 
-There is one trie per language, and a text's probability is the mixture of
+There is one model per language, and a text's probability is the mixture of
 theirs: the language that fits it best decides, as its context would.
 
-Contexts reach back to the start of a word.  So a word's code length is the
-same wherever it stands: it is computed once per distinct word, and texts
-add up their words' lengths.  The most frequent words are looked up in
-memory, a table of bounded size; all others are joined.
+Contexts reach across words.  A byte's code length depends on it and its
+context only: it is computed once per distinct window of these bytes, and
+texts add up their windows' lengths.  The most frequent words and windows
+are looked up in memory, in tables of bounded size; all others are joined.
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aurum.llm.contexts import MAX_COUNTED, code_strings, context_counts, exclude, frequent_contexts
+from aurum.llm.contexts import MAX_COUNTED
 from aurum.llm.texts import LANGUAGES, annotate, language, most_frequent, small_batches, stored
+from aurum.llm.windows import code_windows, windows
 
-#: Bytes of context, contexts kept in the trie, and words looked up in memory.
-ORDER = 6
-MAX_CONTEXTS = 100_000
+#: Words and windows looked up in memory.
 MAX_COMMON_WORDS = 100_000
+MAX_COMMON_WINDOWS = 1_000_000
 
 
 def held_out(id_col: str = "doc_id", folds: int = 7, fold: int = 2) -> Column:
@@ -78,6 +78,34 @@ def word_counts(texts: DataFrame) -> DataFrame:
     )
 
 
+class WindowTable:
+    """Codes of frequent windows by a hash of the window; of windows with equal hashes it holds the most frequent."""
+
+    def __init__(self, coded: DataFrame, limit: int) -> None:
+        size = F.floor(F.log2("n") * 8)
+        left, low = limit, math.inf
+        for row in sorted(coded.groupBy(size.alias("size")).count().collect(), reverse=True):
+            left -= row["count"]
+            if left < 0:
+                break
+            low = row["size"]
+        table = coded.where(size >= F.lit(low)).toArrow().sort_by("n")
+        self.bits = table.num_rows.bit_length() + 1
+        self.keys = np.append(table["window"].to_numpy(), -1)
+        self.codes = np.stack([np.append(table[x].to_numpy(), np.float32(0)) for x in LANGUAGES], axis=1)
+        self.place = np.full(1 << self.bits, -1, np.int32)
+        self.place[self.slot(self.keys[:-1])] = np.arange(table.num_rows)
+
+    def slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def add_up(self, keys: np.ndarray) -> tuple[list[float], np.ndarray]:
+        """The sums of the known windows' codes, and the other windows."""
+        place = self.place[self.slot(keys)]
+        held = self.keys[place] == keys
+        return self.codes[place[held]].sum(axis=0, dtype=np.float64).tolist(), keys[~held]
+
+
 def mixture(codes: Column, shares: Sequence[float]) -> Column:
     """log10 of the languages' probabilities, weighted by their shares of the training texts."""
     each = F.zip_with(codes, F.array(*[F.lit(math.log10(s)) for s in shares]), lambda c, s: c + s)
@@ -90,9 +118,8 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    order: int = ORDER,
-    max_contexts: int = MAX_CONTEXTS,
     max_common: int = MAX_COMMON_WORDS,
+    max_windows: int = MAX_COMMON_WINDOWS,
 ) -> DataFrame:
     """One row per text with its log10 probability under the model and under word counts.
 
@@ -117,48 +144,45 @@ def score_texts(
     ends = counted.where(F.octet_length("word") == 0).first()
     shares = [((ends[x] if ends else 0) + 1) / ((ends["trained"] if ends else 0) + len(LANGUAGES)) for x in LANGUAGES]
 
-    by_language = F.explode(F.array(*[F.struct(F.lit(x).alias("model"), F.col(x).alias("n")) for x in LANGUAGES]))
-    strings = counted.select(F.col("word").alias("string"), by_language.alias("m")).select("string", "m.*").where("n > 0")
-    models = frequent_contexts(context_counts(strings, order), max_contexts)
-    tries = [models.get(x) for x in LANGUAGES]
-    coded = stored(
-        code_strings(counted, "word", tries, exclude, "codes", ["word", "n", "trained"]), "word-codes"
-    )
-    common = most_frequent(coded, "n", max_common, "word").collect()
+    coded = code_windows(texts)
+    common = most_frequent(counted, "n", max_common, "word").collect()
     table = spark.sparkContext.broadcast(
         (
             {bytes(r["word"]): i for i, r in enumerate(common)},
-            np.array([[r["trained"] > 0, math.log10(r["trained"] + 1), *r["codes"]] for r in common] + [[0.0] * (2 + len(LANGUAGES))]),
+            np.array([[r["trained"] > 0, math.log10(r["trained"] + 1)] for r in common] + [[0.0] * 2]),
+            WindowTable(coded, max_windows),
         )
     )
 
     def add_up(text: bytes) -> tuple:
-        place, values = table.value
+        place, values, known = table.value
         words = text.lower().split()
+        codes, others = known.add_up(windows(words))
         words.append(b"")
         at = [place.get(w, -1) for w in words]
-        return len(words), values[at].sum(axis=0).tolist(), [w for w, i in zip(words, at) if i < 0]
+        return len(words), values[at].sum(axis=0).tolist() + codes, [w for w, i in zip(words, at) if i < 0], others
 
-    fields = [("n_tokens", "bigint"), ("sums", "array<double>"), ("rare", "array<string>")]
+    fields = [("n_tokens", "bigint"), ("sums", "array<double>"), ("rare", "array<string>"), ("windows", "array<bigint>")]
     parts = stored(
         annotate(texts, "body", add_up, fields, ["id", "held_out"]).withColumn("row", F.monotonically_increasing_id()),
         "text-parts",
     )
-    rare = (
+    rare_words = (
         parts.select("row", F.explode("rare").alias("word"))
         .withColumn("word", F.col("word").cast("binary"))
-        .join(coded, "word")
+        .join(counted, "word")
         .groupBy("row")
-        .agg(
-            F.array(
-                F.count_if(F.col("trained") > 0).cast("double"),
-                F.sum(F.log10(F.col("trained") + 1)),
-                *[F.sum(F.col("codes")[i]) for i in range(len(LANGUAGES))],
-            ).alias("more")
-        )
+        .agg(F.count_if(F.col("trained") > 0).cast("double").alias("known"), F.sum(F.log10(F.col("trained") + 1)).alias("logs"))
+    )
+    rare_windows = (
+        parts.select("row", F.explode("windows").alias("window"))
+        .join(coded.drop("n"), "window")
+        .groupBy("row")
+        .agg(*[F.sum(x).alias(x) for x in LANGUAGES])
     )
-    sums = F.when(F.col("more").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "more", lambda a, b: a + b))
-    scored = parts.drop("rare").join(rare, "row", "left").withColumn("sums", sums)
+    more = F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in ("known", "logs", *LANGUAGES)])
+    sums = F.zip_with("sums", more, lambda a, b: a + b)
+    scored = parts.drop("rare", "windows").join(rare_words, "row", "left").join(rare_windows, "row", "left").withColumn("sums", sums)
     return scored.select(
         F.col("id").alias(id_col),
         "held_out",
