@@ -11,8 +11,6 @@ from aurum.llm.texts import stored
 MAX_SHARE = 0.02
 #: ...if at least this many pages of the site have it, so small sites keep their text.
 MIN_PAGES = 5
-#: A page with more than this share of boilerplate among its lines is a copy of others and stays whole.
-MAX_DROPPED = 0.5
 
 
 def _filled(lines: Column) -> Column:
@@ -30,17 +28,21 @@ def boilerplate_lines(
     max_share: float = MAX_SHARE,
     min_pages: int = MIN_PAGES,
 ) -> DataFrame:
-    """``site, lines``: per site, 64-bit keys of the lines above ``max_share`` of its pages.
+    """``site, lines``: per site, 64-bit keys of the lines above ``max_share`` of its distinct pages.
 
-    A page counts once per line.  Counts are combined before the shuffle, so
+    Pages with the same lines count as one, so copies of a page do not make
+    its own lines frequent, and a page counts once per line.  Counts are combined before the shuffle, so
     a site with most of the pages is no hot spot; a site's list holds at most
     (mean lines per page / ``max_share``) keys.  NULL is a site of its own.
     """
-    rows = pages.select(F.col(site_col).alias("site"), F.col(text_col).alias("body"))
+    lines = F.transform(_filled(F.split(F.col(text_col), "\n")), _key)
+    rows = stored(
+        pages.select(F.col(site_col).alias("site"), F.coalesce(lines, F.array().cast("array<bigint>")).alias("keys")).distinct(),
+        "distinct-pages",
+    )
     totals = rows.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    lines = _filled(F.split("body", "\n"))
     found = (
-        rows.select("site", F.explode(F.array_distinct(F.transform(lines, _key))).alias("line"))
+        rows.select("site", F.explode(F.array_distinct("keys")).alias("line"))
         .groupBy("site", "line")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_pages)
@@ -60,15 +62,12 @@ def drop_boilerplate(
     text_col: str = "text",
     max_share: float = MAX_SHARE,
     min_pages: int = MIN_PAGES,
-    max_dropped: float = MAX_DROPPED,
 ) -> DataFrame:
     """All rows with boilerplate lines cut from ``text_col``, and ``n_lines_dropped``.
 
-    Other lines keep their text and order.  Where many pages of a site are
-    copies of each other, all their lines are frequent: a page that would
-    lose more than ``max_dropped`` of its lines is left whole, for duplicate
-    removal to settle.  NULL texts stay NULL.  An input column named
-    ``n_lines_dropped`` is replaced.
+    Other lines keep their text and order.  Every page loses all its
+    boilerplate, however little is left.  NULL texts stay NULL.  An input
+    column named ``n_lines_dropped`` is replaced.
     """
     known = stored(boilerplate_lines(pages, site_col, text_col, max_share, min_pages), "boilerplate")
     known = known.select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
@@ -78,8 +77,7 @@ def drop_boilerplate(
         F.col("_lines").isNotNull(),
         F.filter(before, lambda x: ~F.array_contains("_lines", _key(x))),
     )
-    few = F.size(_filled(before)) * F.lit(1 - max_dropped) <= F.size(_filled(F.col("_kept")))
-    cut = joined.withColumn("_kept", kept).withColumn("_kept", F.when(few, F.col("_kept")))
+    cut = joined.withColumn("_kept", kept)
     dropped = F.coalesce(F.size(before) - F.size("_kept"), F.lit(0)).cast("bigint")
     return cut.select(
         *[

@@ -15,7 +15,7 @@ def test_equals_a_plain_count(spark):
         rows.append((i, site, text, 5))
     rows += [(60, "big", None, None), (61, "big", "", 1), (62, "lone", "Share this", 1)]
     df = spark.createDataFrame(rows, "doc_id long, site string, text string, n_lines_dropped int")
-    out = {r["doc_id"]: r for r in drop_boilerplate(df, "site", max_share=0.6, min_pages=5, max_dropped=1.0).collect()}
+    out = {r["doc_id"]: r for r in drop_boilerplate(df, "site", max_share=0.6, min_pages=5).collect()}
     pages = Counter(r[1] for r in rows)
     seen = Counter((r[1], x) for r in rows for x in {y.strip(" ") for y in (r[2] or "").split("\n")} if x)
     for i, site, text, _ in rows:
@@ -28,11 +28,19 @@ def test_equals_a_plain_count(spark):
     assert sum(r["n_lines_dropped"] for r in out.values()) > 40
 
 
-def test_copies_stay_whole(spark):
+def test_copies_keep_their_own_lines(spark):
     rows = [(i, "s", "one\ntwo\nthree") for i in range(30)] + [(30 + i, "s", f"a{i}\nb{i}\none") for i in range(30)]
     df = spark.createDataFrame(rows, "doc_id long, site string, text string")
     out = {r["doc_id"]: r["text"] for r in drop_boilerplate(df, "site", max_share=0.3).collect()}
-    assert out == {i: t if i < 30 else t[:-4] for i, _, t in rows}
+    assert out == {i: "two\nthree" if i < 30 else t[:-4] for i, _, t in rows}
+
+
+def test_short_pages_lose_a_long_menu(spark):
+    menu = "Home\nNews\nShop\nImprint"
+    rows = [(i, "s", f"{menu}\nstory {i}") for i in range(30)]
+    df = spark.createDataFrame(rows, "doc_id long, site string, text string")
+    out = {r["doc_id"]: (r["text"], r["n_lines_dropped"]) for r in drop_boilerplate(df, "site").collect()}
+    assert out == {i: (f"story {i}", 4) for i in range(30)}
 
 
 def test_empty_table(spark):
