@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs come from labelled documents with a guaranteed error rate.
 
-Each rule compares one measure of a text with a cutoff.  For every language and rule, cutoffs are tried from lenient to strict; one is
+Each rule compares one measure of a text with a cutoff.  For every language,
+the cutoffs of all rules are tightened together, step by step; a step is
 accepted while an exact binomial test on the labelled good documents shows
-that it rejects at most the rule's share of the allowed rate.  The tests are
-corrected for the number of strata and rules (Bonferroni), and trying
-cutoffs in a fixed order until the first failure needs no further
-correction.  So, with probability ``1 - error``, no stratum loses more than
-``max_false_rejection`` of its good documents to these rules.
+that the rules together reject at most the allowed rate.  The tests are
+corrected for the number of strata (Bonferroni), and trying steps in a fixed
+order until the first failure needs no further correction.  So, with
+probability ``1 - error``, no stratum loses more than ``max_false_rejection``
+of its good documents to these rules.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +89,7 @@ def _ratio(part: str, whole: str) -> Column:
 
 
 def rules() -> dict[str, tuple[Column, tuple[float, ...]]]:
-    """Measure and ordered cutoffs of each rule; a text fails a rule above its cutoff."""
+    """Measure of each rule and its cutoff at each step; a text fails a rule above its cutoff."""
     return {
         "symbols": (_ratio("n_symbols", "n_words"), (1.0, 0.7, 0.5, 0.3, 0.2)),
         "repeats": (_ratio("n_repeat_words", "n_words"), (0.5, 0.45, 0.4, 0.35, 0.3)),
@@ -95,6 +98,11 @@ def rules() -> dict[str, tuple[Column, tuple[float, ...]]]:
     }
 
 
+def base_failed() -> Column:
+    """Whether a measured text fails in every language, whatever the cutoffs."""
+    return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(MAX_REPEATED))
+
+
 def at_most(k: int, n: int, p: float) -> float:
     """P(X <= k) for X binomial(n, p): the p-value of "the rate is above p" after k of n."""
     if k >= n * p:
@@ -117,12 +125,15 @@ def fit_cutoffs(
     max_false_rejection: float = MAX_FALSE_REJECTION,
     error: float = ERROR,
 ) -> dict[str, dict[str, float]]:
-    """Cutoffs by stratum and rule; a rule without enough evidence in a stratum has none there.
+    """Cutoffs by stratum and rule; a stratum without enough evidence has none.
 
+    Good documents that fail anyway (``base_failed``) are not lost to the rules.
     ``labels`` holds ``id_col`` and ``quality`` (1 is good); other values and
     NULL are ignored.  Only counts, one row per stratum, reach the driver.
     """
     checks = rules()
+    steps = list(zip(*[cuts for _, cuts in checks.values()]))
+    values = [value for value, _ in checks.values()]
     good = labels.where(F.col("quality") == 1).select(F.col(id_col).alias("_good")).distinct()
     counts = (
         measured.join(good, F.col(id_col) == F.col("_good"), "left_semi")
@@ -130,23 +141,19 @@ def fit_cutoffs(
         .agg(
             F.count(F.lit(1)).alias("n"),
             *[
-                F.count_if(value > cut).alias(f"{rule}{i}")
-                for rule, (value, cuts) in checks.items()
-                for i, cut in enumerate(cuts)
+                F.count_if(~base_failed() & reduce(or_, [value > cut for value, cut in zip(values, step)])).alias(f"lost{i}")
+                for i, step in enumerate(steps)
             ],
         )
         .collect()
     )
-    level = error / (len(LANGUAGES) * len(checks))
-    rate = max_false_rejection / len(checks)
     found: dict[str, dict[str, float]] = {}
     for row in counts:
-        chosen = found.setdefault(row["stratum"], {})
-        for rule, (_, cuts) in checks.items():
-            for i, cut in enumerate(cuts):
-                if at_most(row[f"{rule}{i}"], row["n"], rate) > level:
-                    break
-                chosen[rule] = cut
+        found[row["stratum"]] = {}
+        for i, step in enumerate(steps):
+            if at_most(row[f"lost{i}"], row["n"], max_false_rejection) > error / len(LANGUAGES):
+                break
+            found[row["stratum"]] = dict(zip(checks, step))
     return found
 
 
@@ -158,10 +165,7 @@ def judge(measured: DataFrame, cutoffs: dict[str, dict[str, float]], lang_col: s
         for rule, cut in chosen.items()
     ]
     failed = F.array_compact(F.array(*verdicts)) if verdicts else F.array().cast("array<string>")
-    base = (F.col("n_words") < MIN_WORDS) | (
-        F.col("n_repeat_words") > F.col("n_words") * F.lit(MAX_REPEATED)
-    )
-    return measured.withColumns({"base_failed": base, "failed_rules": failed}).withColumn(
+    return measured.withColumns({"base_failed": base_failed(), "failed_rules": failed}).withColumn(
         "kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)
     )
 

@@ -59,6 +59,14 @@ def test_cutoffs_reject_junk_and_keep_good_texts(spark):
     assert verdicts[2000] and not verdicts[2001]
 
 
+def test_a_small_language_gets_cutoffs(spark):
+    measured, labels = corpus(spark, 240)
+    cutoffs = quality.fit_cutoffs(measured, labels)
+    verdicts = {r["doc_id"]: r["kept"] for r in quality.judge(measured, cutoffs).select("doc_id", "kept").collect()}
+    assert set(cutoffs["en"]) == set(quality.rules())
+    assert all(verdicts[i] == bool(i % 4) for i in range(240))
+
+
 def test_too_few_labels_set_no_cutoff(spark):
     measured, labels = corpus(spark, 100)
     assert quality.fit_cutoffs(measured, labels) == {"en": {}}
