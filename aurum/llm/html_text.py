@@ -41,7 +41,13 @@ NOISE_WORDS = frozenset(
 )
 _WORD = re.compile(r"[a-z0-9]+")
 
-OWN, OTHER, NOISE = "own", "other", "noise"
+#: ``WRAPPED`` text is furniture by a class name only, which layouts also give to what holds the article.
+OWN, OTHER, WRAPPED, NOISE = "own", "other", "wrapped", "noise"
+
+
+def _marks_noise(attrs: list[tuple[str, str | None]], *keys: str) -> bool:
+    names = " ".join(v for k, v in attrs if v and k in keys).lower()
+    return bool(names) and not NOISE_WORDS.isdisjoint(_WORD.findall(names))
 
 
 class _Lines(HTMLParser):
@@ -76,9 +82,10 @@ class _Lines(HTMLParser):
         if self.kind == NOISE or tag in NOISE_TAGS or (tag == "header" and self.kind != OWN):
             return NOISE
         if tag not in ("html", "body", "main"):
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-            if names and not NOISE_WORDS.isdisjoint(_WORD.findall(names)):
+            if _marks_noise(attrs, "id", "role"):
                 return NOISE
+            if _marks_noise(attrs, "class"):
+                return NOISE if self.kind == OWN else WRAPPED
         return OWN if tag in ("article", "main") else self.kind
 
     def close_open(self, tag: str) -> None:
@@ -137,38 +144,55 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, str]], neighbours: list[list[tuple[str, str]]]) -> tuple[str, int]:
-    """The page's own text, and how many of its lines a neighbour shares."""
+    """The page's own text, and how many of its lines a neighbour shares.
+
+    A neighbour with all text that could be the page's own is a copy, and
+    tells nothing about furniture.
+    """
     texts = [t for t, _ in lines]
+    open_lines = {i for i, (_, kind) in enumerate(lines) if kind == OTHER}
     shared: set[int] = set()
     for other in neighbours:
-        shared |= common_lines(texts, [t for t, _ in other])
+        common = common_lines(texts, [t for t, _ in other])
+        if not open_lines or not open_lines <= common:
+            shared |= common
     own = [t for t, kind in lines if kind == OWN]
     rest = [t for i, (t, kind) in enumerate(lines) if kind == OTHER and i not in shared]
     return "\n".join(own or rest), len(shared)
 
 
 def _extract(batches):
-    """Stream sorted pages, holding the one before and the one after."""
+    """Stream sorted pages, holding the one before and the one after; copies in a row count as one page."""
     names = ["id", "url", "text", "n_shared"]
 
     def pages():
+        same = None
         for batch in batches:
             for row in zip(*[batch.column(i) for i in range(4)]):
                 page_id, url, host, html = (x.as_py() for x in row)
-                yield page_id, url, host, page_lines(html or "")
+                lines = page_lines(html or "")
+                if same and same[1:] == (host, lines):
+                    same[0].append((page_id, url))
+                    continue
+                if same:
+                    yield same
+                same = [(page_id, url)], host, lines
+        if same:
+            yield same
 
     def extracted():
         before = page = None
         for after in pages():
             if page:
-                yield finish(before, page, after)
+                yield from finish(before, page, after)
             before, page = page, after
         if page:
-            yield finish(before, page, None)
+            yield from finish(before, page, None)
 
     def finish(before, page, after):
-        near = [x[3] for x in (before, after) if x and x[2] == page[2]]
-        return (page[0], page[1], *main_text(page[3], near))
+        near = [x[2] for x in (before, after) if x and x[1] == page[1]]
+        found = main_text(page[2], near)
+        return ((*copy, *found) for copy in page[0])
 
     rows, size = [], 0
     for row in extracted():

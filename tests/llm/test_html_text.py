@@ -38,6 +38,22 @@ def test_lines_of_neighbouring_pages_go_where_no_article_is_marked(spark):
     assert html_text.main_text(lines[1], []) == ("Our site\nStory 1\nMore 1\nImprint", 0)
 
 
+def test_copies_next_to_each_other_keep_their_text(spark):
+    page = "<body><div>Our site</div><p>Story {0}</p><div>Imprint</div></body>"
+    rows = [(i, f"http://a.b/x?from={i}", page.format("x")) for i in range(3)] + [(3, "http://a.b/y", page.format("y"))]
+    out = extract(spark, rows)
+    assert all("Story" in out[i]["text"] for i in range(4))
+    lines = [html_text.page_lines(page.format(i)) for i in "xy"]
+    assert html_text.main_text(lines[0], [lines[0], lines[1]]) == ("Story x", 2)
+
+
+def test_article_inside_a_wrapper_with_a_furniture_class():
+    page = '<div class="page has-sidebar"><p>Hot</p><{0}><p>Story</p><div class="share">Share</div></{0}></div>'
+    for tag in ("article", "main"):
+        assert html_text.main_text(html_text.page_lines(page.format(tag)), [])[0] == "Story"
+    assert html_text.main_text(html_text.page_lines('<div id="comments"><article>Me too</article></div>'), [])[0] == ""
+
+
 lines = st.lists(st.sampled_from("abcd"), max_size=9)
 
 
