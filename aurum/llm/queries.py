@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aurum.llm import decontaminate, html_text, lines, lm_score, mixing, passages, pii, quality, simhash, url_filter
+from aurum.llm import (
+    collocations,
+    decontaminate,
+    html_text,
+    lines,
+    lm_score,
+    mixing,
+    passages,
+    pii,
+    quality,
+    simhash,
+    url_filter,
+)
 from aurum.llm.texts import stored
 from aurum.sources.tables import read_table
 
@@ -77,3 +89,8 @@ def boilerplate_free_documents(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(read_table(spark, root, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, root, "documents"))
