@@ -16,6 +16,7 @@ from aurum.llm import (
     pii,
     quality,
     simhash,
+    top_search,
     url_filter,
 )
 from aurum.llm.texts import stored
@@ -94,3 +95,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors with the highest inner products for every fiftieth vector."""
+    vectors = read_table(spark, root, "embeddings")
+    return top_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"))
