@@ -8,8 +8,9 @@ all very frequent, by more of them.  Each group's part of the tree is built
 on its own: distinct suffixes are its leaves, and a phrase's count is the
 total of the leaves below it.
 
-Words are numbered by a 64-bit hash; a clash between any two words of the
-corpus is detected, and counting starts over with another seed.
+Words are numbered by a hash; a clash between any two words of the corpus is
+detected, and counting starts over with another seed.  While suffixes travel
+to their groups, common words have short numbers instead.
 """
 
 from __future__ import annotations
@@ -37,12 +38,12 @@ NO_LANGUAGE = "und"
 
 #: Suffixes that a group holds on average; a word that starts more than a quarter of that is "very frequent".
 GROUP_SIZE = 1_000_000
-#: At most this many words are very frequent, so their list can be broadcast.
-MAX_HEAVY = 1 << 20
+#: A word is "common" above this share of all frequent words' occurrences, so no more than 2^20 words are.
+COMMON_SHARE = 2.0**-20
 #: Bits of the filter that tells tasks which words may be frequent.
 FILTER_BITS = 27
 #: Distinct words, or ids, that a task holds before it passes them on.
-MAX_WORDS, MAX_IDS = 500_000, 1 << 20
+MAX_WORDS, MAX_IDS = 300_000, 1 << 20
 #: Bytes of a text that are split into words at a time.
 CHUNK = 1 << 20
 
@@ -63,8 +64,21 @@ def pieces(text: bytes):
 
 
 def word_id(language: str, word: bytes, seed: int) -> int:
-    """An even number below 2^64 for a word of a language, never 0."""
-    return xxhash.xxh64_intdigest(language.encode() + b"\0" + word, seed) & ~1 or 2
+    """An even number from 2^63 to 2^64 for a word of a language."""
+    return xxhash.xxh64_intdigest(language.encode() + b"\0" + word, seed) & ~1 | 1 << 63
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    """Compressed numbers; same places of all numbers lie together, as most bytes are zero."""
+    planes = np.ascontiguousarray(rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1))
+    return rows.shape[1].to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:4], "little")
+    size = (LONGEST + 1) * n * 8
+    planes = np.frombuffer(pa.decompress(packed[4:], size, "zstd"), np.uint8).reshape(LONGEST + 1, 8, n)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64).reshape(LONGEST + 1, n)
 
 
 def _signed(number: int) -> int:
@@ -110,8 +124,8 @@ def _word_counts(texts: DataFrame, seed: int) -> DataFrame:
 
 
 def _filter(frequent: DataFrame) -> bytes:
-    """A bitmap with the first ``FILTER_BITS`` bits of every frequent word's id set."""
-    slot = F.shiftrightunsigned("id", 64 - FILTER_BITS)
+    """A bitmap with the bit set that the leading digits of each frequent word's id name."""
+    slot = F.shiftrightunsigned("id", 63 - FILTER_BITS).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     rows = frequent.groupBy(F.shiftright(slot, 15).alias("page")).agg(
         F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits")
     )
@@ -121,19 +135,24 @@ def _filter(frequent: DataFrame) -> bytes:
     return bytes(bits)
 
 
-def _suffixes(texts: DataFrame, frequent: DataFrame, total: int, seed: int) -> DataFrame:
+def _common_words(frequent: DataFrame, total: int) -> tuple[np.ndarray, int]:
+    """Ids of the common words, most frequent first, and how many of them are very frequent."""
+    rows = frequent.where(F.col("n") > total * COMMON_SHARE).select("id", "n").toArrow()
+    ids, counts = rows["id"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    return ids[np.lexsort((ids, -counts))], int((counts > GROUP_SIZE // 4).sum())
+
+
+def _suffixes(texts: DataFrame, frequent: DataFrame, total: int, seed: int, common: np.ndarray, n_heavy: int) -> DataFrame:
     """``part, suffixes``: packed distinct suffixes of frequent words with their counts, by group."""
-    spark = texts.sparkSession
     groups = max(1, math.ceil(total / GROUP_SIZE))
-    limit = max(GROUP_SIZE // 4, total // MAX_HEAVY)
-    heavy = {r["id"] % 2**64 for r in frequent.where(F.col("n") > limit).select("id").collect()}
-    known = spark.sparkContext.broadcast((_filter(frequent), heavy))
+    order = np.argsort(common)
+    known = texts.sparkSession.sparkContext.broadcast((_filter(frequent), common[order], order))
 
     def run(batches):
-        bits, heavy = known.value
+        bits, common, rank = known.value
 
         class Ids(dict):
-            """Word to id: 0 for a piece's end or a rare word, odd for a very frequent one."""
+            """Word to number: 0 for a piece's end or a rare word, small for a common one, odd for a very frequent one."""
 
             def __init__(self, language: str):
                 self.language = language
@@ -141,8 +160,13 @@ def _suffixes(texts: DataFrame, frequent: DataFrame, total: int, seed: int) -> D
 
             def __missing__(self, word: bytes) -> int:
                 number = word_id(self.language, word, seed)
-                slot = number >> (64 - FILTER_BITS)
-                number = number | (number in heavy) if bits[slot >> 3] >> (slot & 7) & 1 else 0
+                slot = number >> (63 - FILTER_BITS) & (1 << FILTER_BITS) - 1
+                if bits[slot >> 3] >> (slot & 7) & 1:
+                    at = int(np.searchsorted(common, np.uint64(number)))
+                    if at < len(common) and common[at] == number:
+                        number = 2 * int(rank[at]) + 2 | (int(rank[at]) < n_heavy)
+                else:
+                    number = 0
                 self[word] = number
                 return number
 
@@ -186,7 +210,7 @@ def _suffixes(texts: DataFrame, frequent: DataFrame, total: int, seed: int) -> D
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(part[borders[:-1]].astype(np.int64)),
-                pa.array([rows[:, a:b].tobytes() for a, b in zip(borders, borders[1:])], pa.binary()),
+                pa.array([_packed(np.ascontiguousarray(rows[:, a:b])) for a, b in zip(borders, borders[1:])], pa.binary()),
             ],
             ["part", "suffixes"],
         )
@@ -204,11 +228,11 @@ def _suffixes(texts: DataFrame, frequent: DataFrame, total: int, seed: int) -> D
     return texts.mapInArrow(run, "part bigint, suffixes binary")
 
 
-def _subtree(min_count: int):
-    """The function that builds one group's part of the tree and returns its phrases."""
+def _subtree(min_count: int, common):
+    """The function that builds one group's part of the tree and returns its phrases; ``common`` is broadcast."""
 
     def build(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_buffer(), np.uint64).reshape(LONGEST + 1, -1) for x in table.column("suffixes")]
+        parts = [_unpacked(x.as_py()) for x in table.column("suffixes")]
         rows = np.concatenate(parts, axis=1)
         rows = rows[:, np.lexsort(rows[LONGEST - 1 :: -1])]
         words, totals = rows[:LONGEST], rows[LONGEST]
@@ -221,7 +245,10 @@ def _subtree(min_count: int):
             # Phrases of very frequent words only are spread over groups, so their counts are not final.
             spread = np.bitwise_and.reduce(words[:depth], axis=0) & np.uint64(1) == 1
             found = np.flatnonzero((words[depth - 1] != 0) & ((totals >= min_count) | spread))
-            phrases = np.ascontiguousarray((words[:depth, found] & ~np.uint64(1)).T.astype(">u8"))
+            numbers = words[:depth, found]
+            small = numbers < np.uint64(1 << 63)
+            numbers[small] = common.value[(numbers[small] - np.uint64(2)) // np.uint64(2)]
+            phrases = np.ascontiguousarray(numbers.T.astype(">u8"))
             keys += [p.tobytes() for p in phrases]
             counts.append(totals[found])
         return pa.table(
@@ -264,10 +291,11 @@ def collocations(
     total = frequent.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()["n"]
     sizes = words.groupBy("lang").agg(F.sum("n").alias("words"))
 
+    common, n_heavy = _common_words(frequent, total)
     phrases = stored(
-        _suffixes(texts, frequent, total, seed)
+        _suffixes(texts, frequent, total, seed, common, n_heavy)
         .groupBy("part")
-        .applyInArrow(_subtree(min_count), "phrase binary, n bigint")
+        .applyInArrow(_subtree(min_count, docs.sparkSession.sparkContext.broadcast(common)), "phrase binary, n bigint")
         .groupBy("phrase")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= min_count),
