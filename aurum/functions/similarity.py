@@ -2,8 +2,7 @@
 
 Spark has no built-in for it.  The UDF receives whole Arrow batches of
 pairs, so Python runs one tight loop per batch rather than one call per
-row.  Cheap JVM-side bounds (see :func:`jaro_winkler_upper_bound`) let
-callers drop hopeless pairs before they reach Python.
+row.
 
 Definition (Jaro 1989; Winkler 1990):
 
@@ -97,21 +96,3 @@ def jaro_winkler_col(a, b) -> Column:
         .when(a == b, F.lit(1.0))
         .otherwise(_jaro_winkler_udf(a, b))
     )
-
-
-def jaro_winkler_upper_bound(a, b) -> Column:
-    """An upper bound of the similarity from the two lengths alone.
-
-    At most ``min(len)`` characters can match, so Jaro is at most
-    ``(min/len a + min/len b + 1) / 3``; the prefix boost adds at most
-    ``0.4 * (1 - J)``.
-    """
-    a = F.col(a) if isinstance(a, str) else a
-    b = F.col(b) if isinstance(b, str) else b
-    la, lb = F.length(a), F.length(b)
-    shortest = F.least(la, lb)
-    jaro = (shortest / la + shortest / lb + F.lit(1.0)) / F.lit(3.0)
-    boosted = jaro + F.lit(PREFIX_SCALE * MAX_PREFIX) * (F.lit(1.0) - jaro)
-    return F.when(a.isNull() | b.isNull() | (la == 0) | (lb == 0), F.lit(0.0)).otherwise(
-        F.greatest(jaro, boosted)
-    )

@@ -32,11 +32,6 @@ def current_records(silver: DataFrame) -> DataFrame:
     ).drop("_lone")
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per ``record_id``; rows that share it are identical copies."""
-    return df.dropDuplicates(["record_id"])
-
-
 def newest_first():
     """Ordering used for every "newest member" choice."""
     return [F.col("ingest_time").desc(), F.col("record_id").asc()]

@@ -19,8 +19,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def null_safe_differs(a, b):
-    """True when two values differ, treating NULL as equal to NULL."""
-    return ~a.eqNullSafe(b)

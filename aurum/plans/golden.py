@@ -29,7 +29,7 @@ from aurum.operators.reference import normalize_asset_type, with_domain_priority
 from aurum.operators.standardize import standardize
 from aurum.operators.survivorship import rules_from_table, survive, survive_with_lineage
 from aurum.operators.verdicts import current_verdicts, judged_pairs
-from aurum.schemas import GOLD_SCHEMA, SURVIVED_ATTRIBUTES
+from aurum.schemas import BUSINESS_COLUMNS, GOLD_SCHEMA, SURVIVED_ATTRIBUTES
 from aurum.session import checkpoint_dir
 from aurum.sources.layout import write_date_partitioned
 from aurum.sources.tables import read_layer, read_table
@@ -89,8 +89,6 @@ def newest_member(members: DataFrame) -> DataFrame:
     return members.groupBy("group_id").agg(
         F.min_by("record_source", order).alias("record_source"),
         F.min_by("ingest_time", order).alias("ingest_time"),
-        F.min_by("asset_type", order).alias("asset_type_raw"),
-        F.min_by("country_of_issue", order).alias("country_of_issue"),
     )
 
 
@@ -102,21 +100,17 @@ def group_candidates(
 ) -> DataFrame:
     """One golden candidate per match group, in the gold columns.
 
-    Attributes survive by the policy table; ``match_confidence`` is the
-    group's weakest accepted pair; the id is derived from ``group_id``;
-    source, timestamps, asset type and country come from the newest
-    member, the asset type mapped to the golden enumeration.
+    All business columns survive by the policy table, the asset type then
+    mapped to the golden enumeration; ``match_confidence`` is the group's
+    weakest accepted pair; the id is derived from ``group_id``; source and
+    timestamps come from the newest member.
     """
     members = with_domain_priority(matched.members, type_map, priorities)
-    chosen = survive(members, rules_from_table(rules))
-    head = normalize_asset_type(
-        newest_member(matched.members).withColumnRenamed("asset_type_raw", "asset_type"),
-        type_map,
-        out="asset_type_norm",
-    )
+    chosen = survive(members, rules_from_table(rules, BUSINESS_COLUMNS), BUSINESS_COLUMNS)
+    chosen = normalize_asset_type(chosen, type_map, out="asset_type_norm")
     conf = group_confidence(matched.groups, matched.pairs)
     out = (
-        chosen.join(head, "group_id")
+        chosen.join(newest_member(matched.members), "group_id")
         .join(conf, "group_id")
         .select(
             uuid_from_key("group_id").alias("asset_id"),
@@ -267,7 +261,7 @@ def _write_reports(
     """Replace the run's candidates, reasons and invalid records, and append its match figures."""
     res.candidates.write.mode("overwrite").parquet(f"{root}/candidates")
     members = with_domain_priority(res.matched.members, type_map, priorities)
-    reasons = survive_with_lineage(members, rules_from_table(rules))
+    reasons = survive_with_lineage(members, rules_from_table(rules, BUSINESS_COLUMNS), BUSINESS_COLUMNS)
     reasons.withColumn("asset_id", uuid_from_key("group_id")).write.mode("overwrite").parquet(f"{root}/reasons")
     invalid = validate(res.silver, feed).where("not is_valid")
     invalid.write.mode("overwrite").parquet(f"{root}/invalid_records")

@@ -1,11 +1,11 @@
 """Full reconcile: rebuild candidates from all history and compare them with gold.
 
 Every existing gold row and every rebuilt candidate is labelled:
-``new`` (a candidate no gold row links to), ``orphaned`` (a gold row no
-candidate links to), ``same`` or ``changed`` (a linked pair, by a
-NULL-safe comparison of the business columns).  Links follow the merge's
-branches and conflict rules, so the labels describe exactly what the
-merge would do.
+``new`` (a candidate that wins no gold row, whether it links none or
+loses them all to others), ``orphaned`` (a gold row no candidate links
+to), ``same`` or ``changed`` (a linked pair, by a NULL-safe comparison of
+the business columns).  Links follow the merge's branches and conflict
+rules.
 """
 
 from __future__ import annotations
@@ -15,17 +15,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.operators.merge import linked_candidate_ids, winning_links
+from aurum.operators.merge import winning_links
 from aurum.plans.golden import group_candidates, match_and_group
+from aurum.schemas import BUSINESS_COLUMNS
 
-#: Business columns compared between a gold row and its rebuilt candidate, in report order.
-COMPARED_COLUMNS = [
-    "name", "legal_name", "asset_type", "isin", "cusip", "sedol", "ticker", "issuer",
-    "country_of_issue", "currency", "maturity_date",
-]
 
-
-def compare_to_gold(gold: DataFrame, candidates: DataFrame, cols: list[str] = COMPARED_COLUMNS) -> DataFrame:
+def compare_to_gold(gold: DataFrame, candidates: DataFrame, cols: list[str] = BUSINESS_COLUMNS) -> DataFrame:
     """``gold_asset_id, candidate_asset_id, status, changed_columns`` for every row of either side."""
     wins = winning_links(gold, candidates)
     g = gold.select(F.col("asset_id").alias("g_id"), *[F.col(c).alias(f"g_{c}") for c in cols])
@@ -47,9 +42,7 @@ def compare_to_gold(gold: DataFrame, candidates: DataFrame, cols: list[str] = CO
         )
     )
     empty = F.array().cast("array<string>")
-    new = candidates.join(
-        linked_candidate_ids(gold, candidates), F.col("asset_id") == F.col("c_id"), "left_anti"
-    ).select(
+    new = candidates.join(wins, F.col("asset_id") == F.col("c_id"), "left_anti").select(
         F.lit(None).cast("string").alias("gold_asset_id"),
         F.col("asset_id").alias("candidate_asset_id"),
         F.lit("new").alias("status"),

@@ -10,8 +10,8 @@ SURVIVED_ATTRIBUTES = [
     "maturity_date",
 ]
 
-#: The eleven business columns that count towards a record's completeness.
-COMPLETENESS_COLUMNS = [
+#: The business columns of a golden record; those filled count towards a record's completeness.
+BUSINESS_COLUMNS = [
     "name", "legal_name", "asset_type", "isin", "cusip", "sedol", "ticker", "issuer",
     "country_of_issue", "currency", "maturity_date",
 ]
@@ -74,11 +74,3 @@ AUDIT_VALUE_FIELDS = [
 
 #: Value columns of a custody change event.
 CDC_VALUE_COLUMNS = ["name", "isin", "ticker", "currency", "face_value", "attributes_json"]
-
-#: Bronze columns as read from landed files (all text).
-LANDING_COLUMNS = [
-    "record_source", "asset_id", "name", "legal_name", "asset_type", "isin", "cusip",
-    "sedol", "ticker", "issuer", "issuer_lei", "country_of_issue", "currency",
-    "maturity_date", "face_value", "attributes_json", "extracted_at", "desk",
-    "vendor_note", "px_close", "ingest_time", "source_file",
-]

@@ -11,6 +11,8 @@ from aurum.operators.fusion import duplicate_groups, fuse_duplicates, retired_id
 from aurum.operators.history import merge_audit
 from aurum.operators.merge import link_conflicts, merge
 from aurum.operators.survivorship import rules_from_table, survive, uniform_rules
+from aurum.plans.golden import golden_refresh
+from aurum.plans.reconcile import compare_to_gold
 from aurum.schemas import GOLD_COLUMNS, GOLD_SCHEMA
 
 NOW = dt.datetime(2026, 12, 4)
@@ -134,3 +136,32 @@ def test_each_rule_picks_its_winner(spark, rule, name, legal_name):
 def test_policy_table(spark):
     table = spark.createDataFrame([("name", ["trust"]), ("*", ["recency"]), ("unused", ["nonsense"])], "attribute string, rules array<string>")
     assert rules_from_table(table, ["name", "isin"]) == {"name": ["trust"], "isin": ["recency"]}
+
+
+def test_all_business_columns_survive_by_policy(spark):
+    # Made-up records of one asset; the newest delivery is neither preferred nor complete.
+    columns = (
+        "record_id long, record_source string, asset_id string, name string, legal_name string, asset_type string, isin string, cusip string, "
+        "sedol string, ticker string, issuer string, country_of_issue string, currency string, maturity_date string, ingest_time timestamp"
+    )
+    row = lambda i, feed, kind, country, at: (i, feed, "a", "Acme Steel", None, kind, "US1", None, None, None, None, country, None, None, day(at))
+    feed = spark.createDataFrame([row(1, "custody", "etf", "DE", 1), row(2, "oms", "equity", "US", 2), row(3, "pricing", None, None, 3)], columns)
+    type_map = spark.createDataFrame([("ETF", "FUND"), ("EQUITY", "SECURITY")], "feed_label string, asset_type string")
+    priorities = spark.createDataFrame(
+        [("custody", "*", 1, 0.9), ("oms", "*", 2, 0.5)], "record_source string, domain string, priority int, trust double"
+    )
+    for rule, kept in {"priority": ("FUND", "DE"), "recency": ("SECURITY", "US")}.items():
+        rules = spark.createDataFrame([("*", [rule])], "attribute string, rules array<string>")
+        gold = golden_refresh(feed, None, type_map, priorities, rules, NOW).gold.collect()
+        assert [(r["asset_type"], r["country_of_issue"], r["record_source"]) for r in gold] == [(*kept, "pricing")]
+
+
+def test_reconcile_lists_every_row_of_both_sides(merged):
+    gold, candidates, _ = merged
+    # c7 links g1 too, but loses it to the more confident c1.
+    loser = candidates.where("asset_id = 'c1'").withColumns({"asset_id": F.lit("c7"), "match_confidence": F.lit(0.1)})
+    got = {tuple(r)[:3] for r in compare_to_gold(gold, candidates.unionByName(loser)).collect()}
+    assert got == {
+        ("g1", "c1", "changed"), ("g2", "c2", "changed"), ("g4", "g4", "changed"), ("g3", None, "orphaned"),
+        (None, "c5", "new"), (None, "c6", "new"), (None, "c7", "new"),
+    }
