@@ -10,11 +10,16 @@ longest chain, not with its length.
 
 Each round is checkpointed to the session's checkpoint folder to cut
 the lineage; the loop fails at the round limit rather than return
-partial groups.
+partial groups.  Where few edges are left, one task finishes them faster
+than further rounds would.
 """
 
 from __future__ import annotations
 
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +30,12 @@ from aurum.session import checkpoint_dir
 #: the depth of the label trees, so this covers any realistic chain.
 MAX_ROUNDS = 64
 
+#: Match graphs with at most this many edges (a few MB) left are finished by one task.
+FEW_EDGES = 200_000
+
+# Python workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class ComponentsDidNotConverge(RuntimeError):
     """Raised when the round limit is reached before every group is a star."""
@@ -73,15 +84,38 @@ def _is_star_forest(e: DataFrame) -> bool:
     return inner.limit(1).count() == 0
 
 
-def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _labels_in_one_task(batches):
+    """``node, root`` of all edges, merged one by one."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        top = parent.setdefault(node, node)
+        while parent[top] != top:
+            top = parent[top]
+        while node != top:
+            parent[node], node = top, parent[node]
+        return top
+
+    for batch in batches:
+        for u, v in zip(*[c.to_pylist() for c in batch.columns]):
+            a, b = root(u), root(v)
+            parent[max(a, b)] = min(a, b)
+    nodes = pa.array(list(parent), pa.int64())
+    yield pa.RecordBatch.from_arrays([nodes, pa.array([root(n) for n in parent], pa.int64())], ["node", "root"])
+
+
+def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS, few_edges: int = 0) -> DataFrame:
     """``(node, root)`` for every node that has an edge; root is the smallest node.
 
     ``edges`` has columns ``src`` and ``dst`` (both ``bigint``), in any
-    orientation, with repeats and self-loops allowed.
+    orientation, with repeats and self-loops allowed.  One task finishes the
+    work as soon as no more than ``few_edges`` are left.
     """
     checkpoint_dir(edges.sparkSession)
     e = _undirected(edges).checkpoint()
     for _ in range(max_rounds):
+        if few_edges and e.limit(few_edges + 1).count() <= few_edges:
+            return e.coalesce(1).mapInArrow(_labels_in_one_task, "node bigint, root bigint").checkpoint()
         e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
             roots = e.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
@@ -92,7 +126,9 @@ def component_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     )
 
 
-def match_groups(records: DataFrame, pairs: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def match_groups(
+    records: DataFrame, pairs: DataFrame, max_rounds: int = MAX_ROUNDS, few_edges: int = FEW_EDGES
+) -> DataFrame:
     """``record_id, group_id, group_size`` for every record.
 
     ``pairs`` holds accepted pairs as ``left_record_id, right_record_id``.
@@ -102,7 +138,7 @@ def match_groups(records: DataFrame, pairs: DataFrame, max_rounds: int = MAX_ROU
         F.col("left_record_id").cast("bigint").alias("src"),
         F.col("right_record_id").cast("bigint").alias("dst"),
     )
-    labels = component_labels(edges, max_rounds)
+    labels = component_labels(edges, max_rounds, few_edges)
     ids = records.select(F.col("record_id").cast("bigint")).distinct()
     grouped = ids.join(labels.withColumnRenamed("node", "record_id"), "record_id", "left").select(
         "record_id", F.coalesce("root", "record_id").alias("group_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from aurum.operators.cdc import apply_changes
@@ -29,7 +30,8 @@ def _union_find(edges):
     return {x: find(x) for x in parent}
 
 
-def test_components_equal_union_find(spark):
+@pytest.mark.parametrize("few_edges", [0, 10_000])
+def test_components_equal_union_find(spark, few_edges):
     rng = random.Random(11)
     # A long chain (many rounds), a star, repeats, reversed edges and self-loops.
     edges = [(i, i + 1) for i in range(100, 160)]
@@ -37,7 +39,7 @@ def test_components_equal_union_find(spark):
     edges += [(rng.randint(1000, 1200), rng.randint(1000, 1200)) for _ in range(150)]
     edges += [(b, a) for a, b in edges[:20]] + [(7, 7)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint")
-    got = {r.node: r.root for r in component_labels(df).collect()}
+    got = {r.node: r.root for r in component_labels(df, few_edges=few_edges).collect()}
     want = {k: v for k, v in _union_find(edges).items() if k != 7}
     assert got == want
 
