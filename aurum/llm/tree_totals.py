@@ -3,26 +3,34 @@
 Each round rakes all leaves into their parents and compresses chains: of
 two neighbours with one child each, a coin picks those whose child takes
 over their place.  That shrinks stars and chains alike, so the rounds grow
-with the logarithm of the tree's size, not with its depth.  Afterwards the
-compressed nodes are put back, latest first, each getting its total from
-the child that stood in for it.
+with the logarithm of the tree's size, not with its depth.  The last few
+thousand nodes are added up by one task.  Afterwards the compressed nodes are
+put back, each getting its total from the child that stood in for it; where
+that child was compressed later on, its own stand-in is asked, in jumps that
+double in length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
 from aurum.llm.texts import stored
 
+#: Nodes that one task adds up at the end.
+FEW_NODES = 10_000
+
 
 def _coin(node: str, turn: int) -> Column:
     return F.xxhash64(F.lit(turn), node) % 2 == 0
 
 
-def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
+def subtree_totals(nodes: DataFrame, values: Sequence[str], few_nodes: int = FEW_NODES) -> DataFrame:
     """``id`` and, for each of ``values``, its sum over the node and everything below it.
 
     ``nodes`` has a unique ``id``, the ``parent``'s id (NULL at a root; all
@@ -38,23 +46,55 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     )
     empty = F.lit(None).cast(nodes.schema["id"].dataType)
     active = stored(active.withColumns({"over": empty} | {f"o_{x}": F.lit(0).cast("bigint") for x in values}), "tree")
-    rounds = []
-    while not active.isEmpty():
-        rounds.append(active)
+    rounds = [active]
+    while active.count() > few_nodes:
         active = stored(_contracted(active, values, len(rounds)), "tree")
-    totals = None
-    for active in reversed(rounds):
-        leaves = active.where("left = 0").select("id", *[F.col(f"v_{x}").alias(x) for x in values])
-        # The nodes that the round before compressed: their stand-ins' totals are known now.
-        known = leaves if totals is None else totals.unionByName(leaves)
-        over = active.where("over IS NOT NULL").select("over", F.col("id").alias("heir"), *[f"o_{x}" for x in values])
-        totals = known
-        if not over.isEmpty():
-            back = over.join(known, F.col("heir") == F.col("id")).select(
-                F.col("over").alias("id"), *[(F.col(x) + F.col(f"o_{x}")).alias(x) for x in values]
-            )
-            totals = known.unionByName(stored(back, "tree-totals"))
-    return totals if totals is not None else nodes.select("id", *values)
+        rounds.append(active)
+    known = stored(_added_up(active, values), "tree-totals")
+    open_nodes = None
+    for active in rounds:
+        if active is not rounds[-1]:
+            known = known.unionByName(active.where("left = 0").select("id", *[F.col(f"v_{x}").alias(x) for x in values]))
+        over = active.where("over IS NOT NULL").select(F.col("over").alias("id"), F.col("id").alias("heir"), *[F.col(f"o_{x}").alias(x) for x in values])
+        open_nodes = over if open_nodes is None else open_nodes.unionByName(over)
+    open_nodes = stored(open_nodes, "tree-open")
+    while not open_nodes.isEmpty():
+        total = known.select(F.col("id").alias("heir"), *[F.col(x).alias(f"t_{x}") for x in values])
+        found = open_nodes.join(total, "heir").select("id", *[(F.col(x) + F.col(f"t_{x}")).alias(x) for x in values])
+        further = open_nodes.select(F.col("id").alias("heir"), F.col("heir").alias("next"), *[F.col(x).alias(f"t_{x}") for x in values])
+        jumped = open_nodes.join(further, "heir").select(
+            "id", F.col("next").alias("heir"), *[(F.col(x) + F.col(f"t_{x}")).alias(x) for x in values]
+        )
+        known, open_nodes = known.unionByName(stored(found, "tree-totals")), stored(jumped, "tree-open")
+    return known
+
+
+def _added_up(active: DataFrame, values: Sequence[str]) -> DataFrame:
+    """``id`` and totals of the nodes that are left, few enough for one task."""
+    names = [*[f"v_{x}" for x in values], *[f"c_{x}" for x in values]]
+
+    def run(batches):
+        table = pa.Table.from_batches(batches, schema)
+        ids, parents, left = [table.column(i).to_pylist() for i in range(3)]
+        own, above = [
+            [table.column(i).to_pylist() for i in range(start, start + len(values))] for start in (3, 3 + len(values))
+        ]
+        place, left = {node: i for i, node in enumerate(ids)}, list(left)
+        ready = [i for i, n in enumerate(left) if n == 0]
+        for i in ready:
+            parent = place.get(parents[i])
+            if parent is not None:
+                for mine, extra in zip(own, above):
+                    mine[parent] += mine[i] + extra[i]
+                left[parent] -= 1
+                if left[parent] == 0:
+                    ready.append(parent)
+        yield pa.RecordBatch.from_arrays([table.column(0).combine_chunks(), *[pa.array(x, pa.int64()) for x in own]], ["id", *values])
+
+    rest = active.select("id", "parent", "left", *names)
+    schema = to_arrow_schema(rest.schema)
+    out = StructType([rest.schema["id"], *[StructField(x, LongType()) for x in values]])
+    return rest.coalesce(1).mapInArrow(run, out)
 
 
 def _contracted(active: DataFrame, values: Sequence[str], turn: int) -> DataFrame:

@@ -73,8 +73,8 @@ def test_empty_table(spark):
     assert trie(spark, []) == []
 
 
-@pytest.mark.parametrize("shape", ["chain", "star", "random"])
-def test_totals_of_any_tree(spark, shape):
+@pytest.mark.parametrize("shape, few_nodes", [("chain", 20), ("star", 0), ("random", 0), ("random", 1_000)])
+def test_totals_of_any_tree(spark, shape, few_nodes):
     rng = random.Random(1)
     above = {"chain": lambda i: i - 1, "star": lambda i: 0, "random": lambda i: rng.randrange(i)}[shape]
     parent = {i: above(i) if i else None for i in range(300)}
@@ -84,5 +84,5 @@ def test_totals_of_any_tree(spark, shape):
             total[parent[i]] += total[i]
     children = [list(parent.values()).count(i) for i in parent]
     nodes = spark.createDataFrame([(i, parent[i], children[i]) for i in parent], "id long, parent long, children long")
-    got = subtree_totals(nodes.withColumn("x", F.col("id") * F.col("id")), ["x"]).collect()
+    got = subtree_totals(nodes.withColumn("x", F.col("id") * F.col("id")), ["x"], few_nodes).collect()
     assert len(got) == 300 and {r["id"]: r["x"] for r in got} == total
