@@ -36,13 +36,6 @@ from aurum.session import checkpoint_dir
 #: What identifies a load, in the order in which loads are applied.
 LOAD_COLUMNS = ("ingest_time", "source_file", "record_source")
 
-#: Rounds allowed for settling inserts; each decides at least the earliest open load.
-MAX_ROUNDS = 200
-
-
-class InsertsDidNotSettle(RuntimeError):
-    """Raised when candidates are still undecided at the round limit."""
-
 
 def _link_keys(candidates: DataFrame) -> DataFrame:
     """``asset_id, load, key``: one row per key that a candidate can be linked by."""
@@ -60,15 +53,16 @@ def _link_keys(candidates: DataFrame) -> DataFrame:
     )
 
 
-def inserted_candidates(gold: DataFrame, candidates: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``asset_id`` of the candidates that become gold rows when loads are merged in order."""
+def inserted_candidates(gold: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``asset_id`` of the candidates that become gold rows when loads are merged in order.
+
+    Each round settles at least the earliest open load.
+    """
     linked = linked_candidate_ids(gold, candidates)
     unlinked = candidates.join(linked, F.col("asset_id") == F.col("c_id"), "left_anti")
     undecided = _link_keys(unlinked).checkpoint()
     settled = undecided.select("asset_id").limit(0)
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            return settled
+    while not undecided.isEmpty():
         first = undecided.groupBy("key").agg(F.min("load").alias("first_load"))
         ready = (
             undecided.join(first, "key")
@@ -83,7 +77,7 @@ def inserted_candidates(gold: DataFrame, candidates: DataFrame, max_rounds: int
         now_linked = undecided.join(taken, "key").where("load > taken_by").select("asset_id")
         decided = ready.unionByName(now_linked).distinct()
         undecided = undecided.join(decided, "asset_id", "left_anti").checkpoint()
-    raise InsertsDidNotSettle(f"candidates are undecided after {max_rounds} rounds")
+    return settled
 
 
 def _summary(value: str) -> list[Column]:

@@ -35,6 +35,7 @@ from aurum.operators.load_merges import LOAD_COLUMNS, merge_loads
 from aurum.operators.standardize import standardize
 from aurum.plans.golden import candidates_per_asset_id
 from aurum.schemas import GOLD_SCHEMA
+from aurum.streaming.late_rows import start_watched
 
 #: Micro-batches after which the change-capture state is folded into one folder.
 COMPACT_EVERY = 50
@@ -42,10 +43,6 @@ COMPACT_EVERY = 50
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
-class LateRowsError(RuntimeError):
-    """Raised when rows were lost because they arrived behind the watermark."""
-
-
 def _reader(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
     """The files below ``path`` as a stream; None takes all that have arrived in one micro-batch."""
     reader = spark.readStream.schema(schema)
@@ -114,7 +111,8 @@ def stream_ingest(
     arrive and still be checked against earlier copies; Spark keeps only
     the record ids inside that window in its state store.
     Choose it at least as long as one micro-batch's files span: rows behind
-    it are dropped by Spark, and the job then fails (:class:`LateRowsError`).
+    it are dropped by Spark, and the job then fails: the stream stops, and
+    waiting for its end raises :class:`LateRowsError`.
     ``standardized_ts`` is the time of the row's micro-batch.
     """
     rows = (
@@ -124,10 +122,10 @@ def stream_ingest(
     )
     out = standardize(rows, _EPOCH).withColumn("standardized_ts", F.current_timestamp())
     writer = out.writeStream.format("parquet").option("path", silver).outputMode("append")
-    query = _start(writer, checkpoint, once)
-    late = sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
-    if late:
-        raise LateRowsError(f"{late} rows arrived more than {delay} late; rerun with a longer delay")
+    writer = writer.option("checkpointLocation", checkpoint)
+    query = start_watched(spark, writer.trigger(availableNow=True) if once else writer, delay)
+    if once:
+        query.awaitTermination()
     return query
 
 
@@ -216,21 +214,35 @@ def stream_merge(
 
     ``gold`` is the starting table.  A micro-batch takes every row that has
     arrived, merges its loads in load order and writes the next gold version
-    as its own folder.  Loads merged by earlier micro-batches are listed below
-    ``loads_root`` and change nothing when they arrive again, so all rows of
-    one load must arrive together, and loads in order.
+    as its own folder.  The arrived rows are kept below ``loads_root``, so a
+    load may come in parts or after later ones: gold then goes back to the
+    last version without any load from there on, and those are merged again.
+    Rows that arrive again change nothing.
     """
+    rows_root, list_root = f"{loads_root}/rows", f"{loads_root}/list"
+    load = F.struct(F.unix_micros("ingest_time").alias("t"), "source_file", "record_source")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        before = s.read.schema(GOLD_SCHEMA).parquet(batch_dir(gold_root, batch_id - 1)) if batch_id else gold
-        merged = read_batches(s, loads_root, before=batch_id)
-        if merged is not None:
-            batch = batch.join(merged, list(LOAD_COLUMNS), "left_anti")
-        rows = batch.withColumn("load", F.struct(*LOAD_COLUMNS))
-        candidates = candidates_per_asset_id(rows, _EPOCH, within=("load",))
+        first_changed = batch_id
+        if batch_id:
+            listed = s.read.parquet(list_root).where(F.col("batch") < batch_id)
+            arrived = batch.select(*LOAD_COLUMNS).distinct()
+            in_parts = [r["batch"] for r in listed.join(arrived, list(LOAD_COLUMNS)).select("batch").distinct().collect()]
+            known = s.read.parquet(rows_root).where(F.col("batch").isin(in_parts))
+            batch = batch.join(known, [*LOAD_COLUMNS, "record_id"], "left_anti")
+        batch.write.mode("overwrite").parquet(batch_dir(rows_root, batch_id))
+        rows = s.read.schema(schema).parquet(batch_dir(rows_root, batch_id))
+        earliest = rows.agg(F.min(load)).first()[0]
+        if batch_id and earliest:
+            since = load >= F.struct(*[F.lit(v).alias(k) for k, v in earliest.asDict().items()])
+            later = listed.where(since).agg(F.min("batch")).first()[0]
+            first_changed = batch_id if later is None else later
+        changed = s.read.parquet(rows_root).where(F.col("batch").between(first_changed, batch_id)).select(*schema.names)
+        before = gold if first_changed == 0 else s.read.schema(GOLD_SCHEMA).parquet(batch_dir(gold_root, first_changed - 1))
+        candidates = candidates_per_asset_id(changed.withColumn("load", F.struct(*LOAD_COLUMNS)), _EPOCH, within=("load",))
         merge_loads(before, candidates).write.mode("overwrite").parquet(batch_dir(gold_root, batch_id))
-        batch.select(*LOAD_COLUMNS).distinct().write.mode("overwrite").parquet(batch_dir(loads_root, batch_id))
+        rows.select(*LOAD_COLUMNS).distinct().write.mode("overwrite").parquet(batch_dir(list_root, batch_id))
 
     writer = _reader(spark, source, schema, None).writeStream.foreachBatch(step)
     return _start(writer, checkpoint, once)

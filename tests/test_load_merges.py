@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aurum.operators.load_merges import LOAD_COLUMNS, InsertsDidNotSettle, inserted_candidates, merge_loads
+from aurum.operators.load_merges import LOAD_COLUMNS, inserted_candidates, merge_loads
 from aurum.operators.merge import merge
 from aurum.schemas import GOLD_COLUMNS
 from aurum.streaming.jobs import latest_batch, stream_merge
@@ -58,7 +58,7 @@ def test_no_candidates_leave_gold(spark):
     assert values(merge_loads(gold.limit(0), with_load(gold.limit(0)))) == []
 
 
-def test_undecided_inserts_raise(spark):
+def test_inserts_settle_in_rounds(spark):
     # c1 takes I1 from c2, which frees T2 for c3: two rounds.
     candidates = with_load(gold_rows(spark, [
         {"asset_id": "c1", "isin": "I1", "record_update_ts": day(2), "record_source": "oms"},
@@ -67,8 +67,6 @@ def test_undecided_inserts_raise(spark):
     ]))
     gold = candidates.limit(0)
     assert {r.asset_id for r in inserted_candidates(gold, candidates).collect()} == {"c1", "c3"}
-    with pytest.raises(InsertsDidNotSettle):
-        inserted_candidates(gold, candidates, max_rounds=1)
 
 
 def test_loads_that_arrive_again_change_nothing(spark, small, tmp_path):
@@ -82,3 +80,18 @@ def test_loads_that_arrive_again_change_nothing(spark, small, tmp_path):
         stream_merge(spark, str(tmp_path / "source" / "*"), feed.schema, gold, *paths)
         versions.append(values(latest_batch(spark, paths[0])))
     assert versions[0] == versions[1] != values(gold)
+
+
+def test_loads_that_arrive_in_parts_equal_whole_ones(spark, small, tmp_path):
+    feed = spark.read.parquet(f"{small}/feed_records.parquet")
+    days = feed.where("ingest_time < '2026-09-06'")
+    gold = spark.read.parquet(f"{small}/golden_assets.parquet")
+    # Each load is split over three micro-batches; the last one brings the earliest load's rest.
+    parts = {"whole": ["true"], "parts": ["record_id % 3 = 0", "record_id % 3 = 1", "record_id % 3 = 2"]}
+    versions = {}
+    for name, arrivals in parts.items():
+        for i, arrival in enumerate(arrivals):
+            days.where(arrival).write.parquet(f"{tmp_path}/{name}/source/{i}")
+            stream_merge(spark, f"{tmp_path}/{name}/source/*", feed.schema, gold, *[f"{tmp_path}/{name}/{p}" for p in ("gold", "loads", "log")])
+        versions[name] = values(latest_batch(spark, f"{tmp_path}/{name}/gold"))
+    assert versions["parts"] == versions["whole"] != values(gold)

@@ -7,9 +7,11 @@ import datetime as dt
 import pytest
 
 from aurum.functions.json_object import parse_object
+from conftest import data_dir
 from aurum.operators.approximate import band_plan
 from aurum.operators.ingest import ingest_landing
-from aurum.streaming.jobs import LateRowsError, read_batches, stream_ingest
+from aurum.streaming.jobs import read_batches, stream_ingest
+from aurum.streaming.late_rows import LateRowsError
 
 NOW = dt.datetime(2026, 12, 4)
 
@@ -60,6 +62,24 @@ def test_stream_fails_rather_than_lose_late_rows(spark, small, tmp_path):
         run("short", "1 hour")
 
 
+@pytest.mark.parametrize("once", [True, False])
+def test_late_rows_count_when_their_report_is_gone(spark, tmp_path, once):
+    # Made-up deliveries, one file each: the third is late, and only the last report is kept.
+    schema = spark.read.parquet(f"{data_dir('sf0.001')}/feed_records.parquet").schema
+    days = [20, 21, 1, *range(22, 27)]
+    for i, day in enumerate(days):
+        row = {"record_id": i, "record_source": "oms", "ingest_time": dt.datetime(2026, 10, day)}
+        rows = spark.createDataFrame([tuple(row.get(f) for f in schema.names)], schema)
+        rows.coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, 1)
+    try:
+        with pytest.raises(LateRowsError):
+            stream_ingest(spark, f"{tmp_path}/in/*", schema, f"{tmp_path}/out", f"{tmp_path}/log", "1 day", once=once).awaitTermination(120)
+    finally:
+        spark.conf.unset(kept)
+
+
 def test_missing_history_is_an_error(spark, tmp_path):
     assert read_batches(spark, f"{tmp_path}/none", before=0) is None
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
