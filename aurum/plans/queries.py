@@ -21,7 +21,7 @@ from aurum.operators.fusion import duplicate_groups, fuse_duplicates
 from aurum.operators.standardize import standardize
 from aurum.operators.survivorship import rules_from_table, survive, survive_with_lineage, uniform_rules
 from aurum.operators.verdicts import with_rejected_pairs
-from aurum.plans import golden
+from aurum.plans import golden, records
 from aurum.schemas import BRONZE_COLUMNS, GOLD_COLUMNS
 from aurum.session import DEFAULT_NOW, scratch_path, utc
 from aurum.sources.layout import write_date_partitioned, write_zordered
@@ -34,6 +34,8 @@ UTC = _dt.timezone.utc
 NOW = DEFAULT_NOW
 #: Point in time for the gold time-travel report.
 GOLD_AS_OF = _dt.datetime(2026, 6, 1, tzinfo=UTC)
+#: Time that the gold table is brought back to.
+RESTORE_TO = _dt.datetime(2026, 7, 1, tzinfo=UTC)
 #: Window ``(start, end]`` of the gold change feed.
 CHANGES_FROM = _dt.datetime(2026, 5, 1, tzinfo=UTC)
 CHANGES_TO = _dt.datetime(2026, 7, 1, tzinfo=UTC)
@@ -449,6 +451,30 @@ def reprocess_as_of(spark, root):
     return res.gold
 
 
+def build_full_golden_records(spark, root):
+    """Golden records with source ids, vendor fields and the feed behind each value, from steward-corrected groups."""
+    feed = _feed(spark, root)
+    m = golden.match_and_group(feed, NOW, reviews=_t(spark, root, "review_labels"))
+    policy = [_t(spark, root, t) for t in ("asset_type_map", "source_priorities", "survivorship_rules")]
+    made = records.full_records(m, feed, *policy)
+    path = scratch_path(spark, "full-records")
+    made.write.partitionBy("asset_type").parquet(path)
+    return spark.read.schema(made.schema).parquet(path).select(*made.columns)
+
+
+def map_source_keys_to_gold(spark, root):
+    """The gold rows that each feed's own keys stand for after the nightly job."""
+    gold = _t(spark, root, "golden_assets")
+    policy = [_t(spark, root, t) for t in ("asset_type_map", "source_priorities", "survivorship_rules")]
+    res = golden.golden_refresh(_feed(spark, root), gold, *policy, NOW)
+    return records.source_keys_to_gold(res.matched, gold, res.candidates)
+
+
+def reconcile_custody_oms(spark, root):
+    """Holdings that custody and the order system report differently."""
+    return records.holding_breaks(_matched(spark, root).members)
+
+
 # Gold reports and history ------------------------------------------------------------------
 
 
@@ -503,6 +529,16 @@ def gold_changes_between(spark, root):
     return history.changes_between(_t(spark, root, "gold_audit"), CHANGES_FROM, CHANGES_TO)
 
 
+def restore_gold(spark, root):
+    """Gold brought back to an earlier time, without its later merges."""
+    return history.restore_gold(_t(spark, root, "golden_assets"), _t(spark, root, "gold_audit"), RESTORE_TO, NOW)
+
+
+def verify_merge_audit(spark, root):
+    """Versions where gold and its merge history disagree."""
+    return history.audit_problems(_t(spark, root, "golden_assets"), _t(spark, root, "gold_audit"))
+
+
 # Change data capture -----------------------------------------------------------------------
 
 

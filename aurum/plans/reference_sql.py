@@ -424,7 +424,53 @@ SELECT record_id, record_source, len(reasons) = 0 AS is_valid, reasons FROM r
 """
 
 #: Queries with reference SQL, by query name.
+_LOGGED = "SELECT * FROM gold_audit QUALIFY row_number() OVER (PARTITION BY asset_id, record_version) = 1"
+
+
+def _differs(a: str, b: str) -> str:
+    return "(" + " OR ".join(f"{a}.{c} IS DISTINCT FROM {b}.{c}" for c in _CHANGE_FIELDS) + ")"
+
+
+VERIFY_MERGE_AUDIT = f"""
+WITH a AS ({_LOGGED}),
+t AS (SELECT a.asset_id, a.record_version, [
+        CASE WHEN g.record_version = a.record_version AND {_differs("g", "a.new_values")} THEN 'gold_differs' END,
+        CASE WHEN g.asset_id IS NULL OR a.record_version > g.record_version THEN 'not_in_gold' END,
+        CASE WHEN a.record_version > 1 AND p.asset_id IS NULL THEN 'gap' END,
+        CASE WHEN (p.asset_id IS NOT NULL AND a.old_values IS DISTINCT FROM p.new_values)
+               OR (a.record_version = 1 AND a.old_values IS NOT NULL) THEN 'broken_chain' END,
+        CASE WHEN a.merge_ts < p.merge_ts THEN 'time_reversed' END] AS found
+      FROM a LEFT JOIN golden_assets g ON g.asset_id = a.asset_id
+      LEFT JOIN a p ON p.asset_id = a.asset_id AND p.record_version = a.record_version - 1)
+SELECT asset_id, record_version, list_filter(found, lambda x: x IS NOT NULL) AS problems FROM t
+WHERE len(list_filter(found, lambda x: x IS NOT NULL)) > 0
+UNION ALL
+SELECT asset_id, record_version, ['unlogged'] FROM golden_assets
+WHERE (asset_id, record_version) NOT IN (SELECT (asset_id, record_version) FROM a)
+"""
+
+_RESTORE_TO = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+_KEPT = ["asset_type", "cusip", "sedol", "country_of_issue", "maturity_date", "attributes", "record_source", "provenance"]
+
+RESTORE_GOLD = f"""
+WITH a AS ({_LOGGED}),
+past AS (SELECT * FROM a WHERE merge_ts <= {_RESTORE_TO}
+         QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY record_version DESC) = 1),
+s AS (SELECT asset_id, min(merge_ts) AS first_merge, max(record_version) AS last_version FROM a GROUP BY asset_id)
+SELECT * FROM golden_assets g
+WHERE (asset_id NOT IN (SELECT asset_id FROM a) AND record_create_ts <= {_RESTORE_TO})
+   OR EXISTS (SELECT 1 FROM past p WHERE p.asset_id = g.asset_id AND NOT {_differs("g", "p.new_values")})
+UNION ALL BY NAME
+SELECT p.asset_id, {", ".join(f"p.new_values.{c} AS {c}" for c in _CHANGE_FIELDS)}, {", ".join(f"g.{c}" for c in _KEPT)},
+       CASE WHEN g.asset_id IS NULL THEN s.first_merge ELSE g.record_create_ts END AS record_create_ts,
+       {NOW} AS record_update_ts, greatest(g.record_version, s.last_version) + 1 AS record_version
+FROM past p JOIN s ON s.asset_id = p.asset_id LEFT JOIN golden_assets g ON g.asset_id = p.asset_id
+WHERE g.asset_id IS NULL OR {_differs("g", "p.new_values")}
+"""
+
 REFERENCE_SQL = {
+    "verify_merge_audit": VERIFY_MERGE_AUDIT,
+    "restore_gold": RESTORE_GOLD,
     "standardize_bronze_to_silver": STANDARDIZE_BRONZE_TO_SILVER,
     "map_asset_types": MAP_ASSET_TYPES,
     "attach_source_priority": ATTACH_SOURCE_PRIORITY,

@@ -43,7 +43,7 @@ def canon(v):
     if isinstance(v, dict):
         return tuple(sorted((str(k), canon(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(canon(x) for x in v)
+        return canon(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     return v
