@@ -92,6 +92,16 @@ def test_ingest_reads_text_and_quarantines_bad_files(spark):
     assert [r.source_file for r in bad.collect()] == ["landing/b/2026/12/03/b2.json"]
 
 
+def test_rows_are_counted_per_file_beside_a_cut_off_file(spark, tmp_path):
+    from aurum.operators.ingest import ingest_landing
+    from aurum.plans.queries import NOW
+
+    # Made-up files; the second is cut off mid-way.
+    _landing(str(tmp_path), {"landing/b/1.json": '[{"asset_id": "7"}, {"asset_id": "8"}]', "landing/b/2.json": '[{"asset_id": "9'})
+    rows, _ = ingest_landing(spark, str(tmp_path), {"b": "json"}, NOW)
+    assert [tuple(r) for r in rows.groupBy("source_file").count().collect()] == [("landing/b/1.json", 2)]
+
+
 def test_lower_columns_raises_on_collision(spark):
     from aurum.operators.ingest import ColumnCollisionError, lower_columns
 
