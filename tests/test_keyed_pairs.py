@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aurum.operators.keyed_pairs import pairs_on_key
+from aurum.operators.linkage import incremental_pairs
 from aurum.operators.merge import link_conflicts, link_table
 from test_merge_values import gold_rows
 
@@ -44,3 +45,13 @@ def test_repeated_ids_link_once_in_their_lowest_branch(spark):
     candidates = gold_rows(spark, [{"asset_id": "c", "isin": "I", "ticker": "T", "issuer": "X"}, {"asset_id": "g", "isin": "I"}])
     assert {tuple(r) for r in link_table(gold, candidates).collect()} == {("c", "g", 2), ("g", "g", 1)}
     assert link_table(gold, candidates).count() == 2
+
+
+def test_many_new_records_of_one_block(spark, no_broadcast):
+    day = lambda n: F.lit(f"2026-01-0{n}").cast("timestamp").alias("ingest_time")
+    new = spark.range(1, 20_001).select(
+        F.col("id").alias("record_id"), day(2), F.lit("ACME").alias("name_norm"), F.lit(None).cast("string").alias("isin")
+    ).where("record_id % 4 = 0")
+    old = spark.range(30_000, 30_003).select(F.lit("ACME").alias("block_key"), F.col("id").alias("record_id"), day(1))
+    pairs = incremental_pairs(new, old)
+    assert pairs.count() == 5_000 * 4_999 // 2 + 5_000 * 3 and tasks(pairs) > 1
