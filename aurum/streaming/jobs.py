@@ -102,7 +102,7 @@ def stream_ingest(
     silver: str,
     checkpoint: str,
     delay: str = "1 day",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     once: bool = True,
 ):
     """Feed rows to silver, micro-batch by micro-batch, repeats dropped within the watermark.
@@ -167,7 +167,7 @@ def stream_match(
     pairs_root: str,
     checkpoint: str,
     cfg: MatchConfig = DEFAULT_MATCH,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     once: bool = True,
 ):
     """Match arriving records against everything seen before and against each other.
@@ -185,9 +185,11 @@ def stream_match(
         old = read_batches(s, index_root, before=batch_id)
         keyed = silver.where(F.col("block_key").isNotNull()).select(*PAIR_SIDE_COLUMNS, "block_key")
         if old is not None:
+            # Compressed files look small enough to broadcast; their rows are not.
+            old = old.hint("merge")
             keyed = keyed.join(old.select("record_id"), "record_id", "left_anti")
         keyed.write.mode("overwrite").parquet(batch_dir(index_root, batch_id))
-        new = s.read.parquet(batch_dir(index_root, batch_id))
+        new = s.read.parquet(batch_dir(index_root, batch_id)).hint("merge")
         pairs = candidate_pairs(new, cfg, min_score=cfg.threshold)
         if old is not None:
             pairs = pairs.unionByName(pairs_with_index(new, old, cfg, min_score=cfg.threshold))
