@@ -49,9 +49,10 @@ def test_repeated_ids_link_once_in_their_lowest_branch(spark):
 
 def test_many_new_records_of_one_block(spark, no_broadcast):
     day = lambda n: F.lit(f"2026-01-0{n}").cast("timestamp").alias("ingest_time")
+    acme = F.when(F.col("id") > 0, F.lit("ACME"))
     new = spark.range(1, 20_001).select(
-        F.col("id").alias("record_id"), day(2), F.lit("ACME").alias("name_norm"), F.lit(None).cast("string").alias("isin")
+        F.col("id").alias("record_id"), day(2), acme.alias("name_norm"), F.lit(None).cast("string").alias("isin")
     ).where("record_id % 4 = 0")
-    old = spark.range(30_000, 30_003).select(F.lit("ACME").alias("block_key"), F.col("id").alias("record_id"), day(1))
+    old = spark.range(30_000, 30_003).select(acme.alias("block_key"), F.col("id").alias("record_id"), day(1))
     pairs = incremental_pairs(new, old)
     assert pairs.count() == 5_000 * 4_999 // 2 + 5_000 * 3 and tasks(pairs) > 1
